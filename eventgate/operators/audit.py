@@ -21,6 +21,51 @@ EXCLUDED_SUFFIXES = ("malformed", "missing", "invalid-time", "future", "late")
 # Route counts of a complete run: clean, dlq, late, parse errors, duplicates.
 RUN_EXPECTATION = (2, 5, 1, 1, 1)
 
+# DuckDB reference SQL over views named raw_log, lake_events and consumer_positions.
+CONSUMER_BACKLOG_SQL = """
+WITH ranked AS (
+  SELECT consumer, topic, partition, current_offset, log_end_offset,
+         row_number() OVER (PARTITION BY consumer, topic, partition
+                            ORDER BY current_offset ASC NULLS FIRST) AS rn
+  FROM consumer_positions),
+p AS (SELECT * FROM ranked WHERE rn = 1),
+f AS (SELECT partition, min("offset") AS first_offset FROM raw_log GROUP BY partition)
+SELECT p.consumer, p.topic, p.partition, p.log_end_offset AS end_offset,
+       CASE WHEN p.current_offset IS NOT NULL THEN p.log_end_offset - p.current_offset
+            ELSE p.log_end_offset - f.first_offset END AS offset_lag,
+       (SELECT count(*) FROM raw_log r WHERE r.partition = p.partition
+          AND (p.current_offset IS NULL OR r."offset" >= p.current_offset)) AS unread_rows,
+       f.first_offset IS NOT NULL AS in_log,
+       f.first_offset IS NOT NULL AND (SELECT count(*) FROM raw_log r WHERE r.partition = p.partition
+          AND (p.current_offset IS NULL OR r."offset" >= p.current_offset)) = 0 AS ok
+FROM p LEFT JOIN f ON p.partition = f.partition
+"""
+
+AUDIT_LANDED_IDS_SQL = """
+WITH t AS (
+  SELECT regexp_extract(event_id, '^(chk[0-9a-f]{8})-(.*)$', 1) AS run_tag,
+         regexp_extract(event_id, '^(chk[0-9a-f]{8})-(.*)$', 2) AS suffix, event_id, user_id
+  FROM lake_events),
+a AS (
+  SELECT run_tag,
+         count(*) FILTER (WHERE suffix IN ('duplicate', 'advancer')) AS included_rows,
+         count(DISTINCT CASE WHEN suffix IN ('duplicate', 'advancer') THEN event_id END) AS included_ids,
+         count(DISTINCT CASE WHEN suffix IN ('duplicate', 'advancer') THEN user_id END) AS included_users,
+         count(*) FILTER (WHERE suffix IN ('malformed', 'missing', 'invalid-time', 'future', 'late'))
+           AS excluded_rows,
+         count(*) FILTER (WHERE suffix = 'duplicate') AS resent_rows
+  FROM t WHERE run_tag <> '' GROUP BY run_tag)
+SELECT *, included_ids = 2 AND excluded_rows = 0 AND resent_rows = 1 AS ok FROM a
+"""
+
+# Records of the smallest run tag in the log (the default tag of the named query).
+FILTER_RUN_SQL = """
+WITH tag AS (
+  SELECT coalesce(min(t), '') AS t FROM (
+    SELECT regexp_extract(value, '(chk[0-9a-f]{8})-', 1) AS t FROM raw_log) WHERE t <> '')
+SELECT partition, "offset" FROM raw_log, tag WHERE contains(value, tag.t)
+"""
+
 
 def trace_id() -> Column:
     """Event id of any record, even broken JSON: top-level event_id, else event.event_id, else the first

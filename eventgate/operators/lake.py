@@ -13,6 +13,47 @@ from pyspark.sql import functions as F
 from eventgate import schemas
 from eventgate.functions import lenient_instant, share_tenths
 
+# DuckDB reference SQL over a view named lake_events, one statement per summary below.
+SCAN_DETAIL_SQL = """
+SELECT event_id, user_id, product_id, event_type, event_time, channel, device_type, page_id
+FROM lake_events
+"""
+
+EVENT_COUNT_SQL = "SELECT count(*) AS event_count FROM lake_events"
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, count(*) AS event_count FROM lake_events GROUP BY event_type
+"""
+
+DETAIL_PROFILE_SQL = """
+SELECT count(*) AS event_count, count(DISTINCT event_id) AS distinct_event_id,
+       max(event_time) AS latest_event_time
+FROM lake_events
+"""
+
+EVENT_TYPE_SHARES_SQL = """
+WITH c AS (SELECT event_type, count(*) AS event_count FROM lake_events GROUP BY event_type),
+     t AS (SELECT sum(event_count) AS total FROM c)
+SELECT event_type, event_count, ((2000 * event_count + total) // (2 * total)) / 10.0 AS share_pct
+FROM c, t
+"""
+
+RANK_EVENT_TYPES_SQL = """
+WITH c AS (SELECT event_type, count(*) AS event_count FROM lake_events GROUP BY event_type)
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, event_type ASC NULLS LAST) AS INTEGER) AS rank,
+       event_type, event_count
+FROM c
+"""
+
+TOP_EVENT_TYPE_SQL = """
+WITH c AS (SELECT event_type, count(*) AS event_count FROM lake_events GROUP BY event_type),
+     t AS (SELECT sum(event_count) AS total FROM c),
+     r AS (SELECT event_type, event_count,
+                  row_number() OVER (ORDER BY event_count DESC, event_type ASC NULLS LAST) AS rn FROM c)
+SELECT event_type, event_count, ((2000 * event_count + total) // (2 * total)) / 10.0 AS share_pct
+FROM r, t WHERE rn = 1
+"""
+
 
 def scan_detail(detail: DataFrame) -> DataFrame:
     """The committed detail rows with the declared eight string columns, unchanged."""

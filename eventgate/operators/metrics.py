@@ -12,6 +12,37 @@ from pyspark.sql import functions as F
 
 from eventgate.functions import half_up_tenths
 
+# DuckDB reference SQL over views named lake_events and metric_writes.
+PAGE_VIEWS_SQL = "SELECT channel, count(*) AS pv FROM lake_events GROUP BY channel"
+
+UNIQUE_VISITORS_SQL = "SELECT channel, count(DISTINCT user_id) AS uv FROM lake_events GROUP BY channel"
+
+VISITS_PER_USER_SQL = """
+WITH g AS (SELECT channel, count(*) AS pv, count(DISTINCT user_id) AS uv FROM lake_events GROUP BY channel)
+SELECT channel, pv, uv, ((20 * pv + uv) // (2 * uv)) / 10.0 AS ratio FROM g WHERE uv > 0
+"""
+
+UPSERT_METRICS_SQL = """
+WITH r AS (
+  SELECT channel, metric_name, metric_value, updated_at,
+         row_number() OVER (PARTITION BY channel, metric_name
+                            ORDER BY batch_id DESC, updated_at DESC, metric_value DESC) AS rn
+  FROM metric_writes)
+SELECT channel, metric_name, metric_value, updated_at FROM r WHERE rn = 1
+"""
+
+METRICS_SNAPSHOT_SQL = f"""
+WITH t AS ({UPSERT_METRICS_SQL})
+SELECT channel, max(CASE WHEN metric_name = 'pv' THEN metric_value END) AS pv,
+       max(CASE WHEN metric_name = 'uv' THEN metric_value END) AS uv, max(updated_at) AS updated_at
+FROM t GROUP BY channel
+"""
+
+LOOKUP_METRIC_SQL = f"""
+WITH t AS ({UPSERT_METRICS_SQL})
+SELECT metric_name, metric_value, updated_at FROM t WHERE metric_name = 'pv' AND channel IS NULL
+"""
+
 
 def page_views(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = ["channel"] if by is None else list(by)

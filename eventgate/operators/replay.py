@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 from eventgate.functions.frames import broadcast_if_small
 from eventgate.operators.quality import DEFAULT_CONFIG, QualityConfig, route_records
 
+# DuckDB reference SQL over views named raw_log and replay_starts.
+RAW_REPLAY_SQL = """
+WITH ok AS (
+  SELECT request_id FROM replay_starts GROUP BY request_id
+  HAVING count(*) = count(DISTINCT partition))
+SELECT s.request_id, r.partition, r."offset"
+FROM replay_starts s JOIN ok USING (request_id)
+JOIN raw_log r ON r.partition = s.partition AND r."offset" >= s.start_offset
+"""
+
 
 def accepted_requests(starts: DataFrame) -> DataFrame:
     """Replay requests that name each partition at most once; a repeated partition refuses the request."""
