@@ -34,7 +34,8 @@ def is_blank(col: Column) -> Column:
 def int_div(num: Column, den: Column | int) -> Column:
     """Integer division rounded toward minus infinity (den > 0), exact for long operands."""
     d = den if isinstance(den, Column) else F.lit(den)
-    return ((num - F.pmod(num, d)) / d).cast("long")
+    # num - pmod(num, d) is an exact multiple of d, so integral division is exact.
+    return F.call_function("div", num - F.pmod(num, d), d)
 
 
 def utf16_length(col: Column) -> Column:

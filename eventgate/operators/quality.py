@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
-from eventgate.session import apply_semantics, checkpoint_root
+from eventgate.functions.frames import broadcast_if_small
+from eventgate.session import apply_semantics, materialize
 
 FIELDS = schemas.EVENT_FIELDS
 KEY = ["partition", "offset"]
+# Offset bucket of a record, when the caller has already distributed the records by it.
+BUCKET = "__offset_bucket"
+# Largest table of per-bucket watermark prefixes that is broadcast (three longs a row, so about 50 MB).
+PREFIX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +39,9 @@ class QualityConfig:
     watermark_delay_ms: int = 10_000
     dedup_ttl_ms: int = 24 * 60 * 60 * 1000
     job_version: str = "v1"
-    # Offsets per watermark bucket: the unit of parallelism inside one log partition.
-    offset_bucket: int = 1 << 20
+    # Offsets per watermark bucket, the unit of parallelism inside one log partition; None chooses
+    # it from the input size (see :func:`choose_offset_bucket`).
+    offset_bucket: int | None = None
     # Width of the time buckets used to find the next arrival of a long-lived id.
     dedup_bucket_ms: int = 60 * 60 * 1000
 
@@ -161,7 +167,7 @@ def validate_events(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> D
 
 
 def assign_watermark(rows: DataFrame, delay_ms: int = DEFAULT_CONFIG.watermark_delay_ms,
-                     offset_bucket: int = DEFAULT_CONFIG.offset_bucket,
+                     offset_bucket: int | None = DEFAULT_CONFIG.offset_bucket,
                      carry: DataFrame | None = None, valid: Column | None = None) -> DataFrame:
     """Per log partition, in offset order: watermark = max(event_ms of earlier valid records) - delay - 1.
 
@@ -172,28 +178,60 @@ def assign_watermark(rows: DataFrame, delay_ms: int = DEFAULT_CONFIG.watermark_d
     gets a null watermark.
 
     A single running window per partition would put a whole log partition in one task.  Instead the
-    offsets are cut into buckets: rows are shuffled once by (partition, bucket), the running maximum is
-    taken inside each bucket, each bucket's maximum is prefix-scanned over the small table of buckets,
-    and that prefix is joined back on the same key, so the big side is not shuffled again.
+    offsets are cut into buckets: the running maximum is taken inside each bucket (one shuffle by
+    (partition, bucket), none if the caller distributed the rows that way), and the rows are written
+    once.  Each bucket's maximum is then read from the stored rows and prefix-scanned over the small
+    table of buckets, which is joined back (broadcast below a checked size), so the records are parsed
+    and shuffled once however many outputs read them.
     """
     valid = F.col("event_ts").isNotNull() if valid is None else valid
-    rows = rows.withColumns({"event_ms": F.when(valid, epoch_ms(F.col("event_ts"))),
-                             "__bucket": int_div(F.col("offset"), offset_bucket)})
-    bucket = Window.partitionBy("partition", "__bucket")
-    inside = bucket.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumns({"__inside": F.max("event_ms").over(inside),
-                             "__bucket_max": F.max("event_ms").over(bucket)})
-    per_bucket = rows.groupBy("partition", "__bucket").agg(F.max("__bucket_max").alias("__bucket_max"))
+    if BUCKET in rows.columns:
+        bucket_col = F.col(BUCKET)
+    else:
+        bucket_col = int_div(F.col("offset"), offset_bucket or choose_offset_bucket(rows))
+    rows = rows.withColumns({"event_ms": F.when(valid, epoch_ms(F.col("event_ts"))), "__bucket": bucket_col})
+    inside = Window.partitionBy("partition", "__bucket").orderBy("offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = materialize(rows.withColumn("__inside", F.max("event_ms").over(inside)), "watermark-stage")
+    per_bucket = rows.groupBy("partition", "__bucket").agg(F.max("event_ms").alias("__bucket_max"))
     before = Window.partitionBy("partition").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("partition", "__bucket", F.max("__bucket_max").over(before).alias("__prior"))
     if carry is not None:
         seed = carry.select("partition", F.col("max_event_ms").alias("__carry"))
         prior = prior.join(seed, "partition", "left").select(
             "partition", "__bucket", F.greatest("__prior", "__carry").alias("__prior"))
-    rows = rows.join(prior, ["partition", "__bucket"], "left")
+    rows = rows.join(broadcast_if_small(prior, PREFIX_BROADCAST_ROWS), ["partition", "__bucket"], "left")
     seen = F.greatest(F.col("__inside"), F.col("__prior"))
     rows = rows.withColumn("watermark", F.when(valid, (seen - F.lit(delay_ms + 1)).cast("long")))
-    return rows.drop("__bucket", "__inside", "__prior", "__bucket_max")
+    return rows.drop("__bucket", "__inside", "__prior", BUCKET)
+
+
+def choose_offset_bucket(raw: DataFrame, smallest: int = 1 << 12, largest: int = 1 << 20) -> int:
+    """A power-of-two bucket width giving about four buckets per task slot, within [smallest, largest].
+
+    Small inputs get narrow buckets, so that every core parses records; large inputs get wide ones,
+    so that the table of per-bucket prefixes stays small enough to broadcast (at most a few hundred
+    thousand buckets however large the log).  Counting a Parquet scan reads only file metadata.
+    """
+    rows = raw.count()
+    slots = max(1, raw.sparkSession.sparkContext.defaultParallelism)
+    want = max(1, rows // (4 * slots))
+    width = smallest
+    while width < want and width < largest:
+        width <<= 1
+    return width
+
+
+def spread_by_offset_bucket(raw: DataFrame, offset_bucket: int | None = None) -> DataFrame:
+    """Hash-distributes raw records by (log partition, offset bucket) before they are parsed.
+
+    The watermark window needs exactly this distribution, so the plan has a single exchange, it moves
+    the compact raw payloads rather than parsed rows, and parsing runs in as many tasks as there are
+    buckets instead of one task per input file split.
+    """
+    offset_bucket = offset_bucket or choose_offset_bucket(raw)
+    with_bucket = raw.withColumn(BUCKET, int_div(F.col("offset"), offset_bucket))
+    return with_bucket.repartition("partition", BUCKET)
 
 
 def late_flags(df: DataFrame) -> DataFrame:
@@ -251,36 +289,32 @@ def _next_arrival(rows: DataFrame, ttl_us: int, bucket_us: int) -> DataFrame:
                          nxt.getField("p").alias("__np"), nxt.getField("o").alias("__no"))
 
 
-def _maybe_checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _chain_accepted(long_rows: DataFrame, ttl_us: int, bucket_us: int, max_len: int) -> DataFrame:
     """Exact accepted set for ids whose arrivals span at least the TTL.
 
     The accepted arrivals of an id are its first arrival followed by repeated "next arrival at or after
     time + TTL" jumps.  That path is found by pointer doubling: jump tables for 1, 2, 4, ... steps are
     built by self-joins keyed by record (so a busy id is spread evenly), then the path is expanded
-    from each head with the largest jumps first.  Each level is checkpointed to keep the lineage flat.
+    from each head with the largest jumps first.  Each level is written once, which keeps the lineage
+    flat and computes every level a single time.
     """
     nxt = _next_arrival(long_rows, ttl_us, bucket_us)
     levels = 0
     while (1 << (levels + 1)) < max_len:
         levels += 1
-    jumps = [_maybe_checkpoint(nxt.select("partition", "offset", "__np", "__no"))]
+    jumps = [materialize(nxt.select("partition", "offset", "__np", "__no"), "dedup-jump")]
     for _ in range(levels):
         cur = jumps[-1]
         step = cur.alias("a").join(cur.alias("b"), (F.col("a.__np") == F.col("b.partition"))
                                    & (F.col("a.__no") == F.col("b.offset")), "left")
         step = step.select(F.col("a.partition").alias("partition"), F.col("a.offset").alias("offset"),
                            F.col("b.__np").alias("__np"), F.col("b.__no").alias("__no"))
-        jumps.append(_maybe_checkpoint(step))
+        jumps.append(materialize(step, "dedup-jump"))
     path = long_rows.filter(F.col("__is_head")).select("partition", "offset")
     for jump in reversed(jumps):
         moved = path.join(jump, ["partition", "offset"]).filter(F.col("__np").isNotNull()).select(
             F.col("__np").alias("partition"), F.col("__no").alias("offset"))
-        path = _maybe_checkpoint(path.unionByName(moved))
+        path = materialize(path.unionByName(moved), "dedup-path")
     return path
 
 
@@ -300,39 +334,33 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
     Returns the input rows plus ``duplicate``.
     """
     ttl_us = ttl_ms * 1000
-    rows = on_time.withColumn("__t", F.unix_micros("observed_at")).withColumn("__virtual", F.lit(False))
-    cols = ["event_id", "__t", "partition", "offset", "__virtual"]
-    keyed = rows.select(*cols)
+    rows = on_time.withColumns({"__t": F.unix_micros("observed_at"), "__virtual": F.lit(False)})
     if carry is not None:
         seed = carry.select("event_id", F.unix_micros("accepted_at").alias("__t"), "partition", "offset",
                             F.lit(True).alias("__virtual"))
-        keyed = keyed.unionByName(seed)
-    span = keyed.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"))
-    span = span.withColumn("__long", (F.col("__last") - F.col("__head.t")) >= F.lit(ttl_us))
-    marked = keyed.join(span, "event_id")
+        rows = rows.unionByName(seed, allowMissingColumns=True)
+    # One row per id: its first arrival and its last arrival time (partial aggregation, so a hot id
+    # is combined before the shuffle).  Written once: it is read by the join and by the chain check.
+    span = rows.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"))
+    span = span.select("event_id", "__head", ((F.col("__last") - F.col("__head.t")) >= F.lit(ttl_us))
+                       .alias("__long"), "__last")
+    span = materialize(span, "dedup-span")
+    marked = rows.join(span, "event_id")
     marked = marked.withColumn("__is_head", (F.col("partition") == F.col("__head.p"))
                                & (F.col("offset") == F.col("__head.o")) & (F.col("__t") == F.col("__head.t")))
 
-    long_rows = marked.filter("__long")
-    max_len = long_rows.agg(F.max(int_div(F.col("__last") - F.col("__head.t"), ttl_us) + 1)).first()[0]
-    if max_len is None:
-        accepted_long = None
-    else:
-        long_rows = _maybe_checkpoint(long_rows.select("event_id", "__t", "partition", "offset", "__is_head"))
-        accepted_long = _chain_accepted(long_rows, ttl_us, bucket_ms * 1000, int(max_len)) \
+    max_len = span.filter("__long").agg(F.max(int_div(F.col("__last") - F.col("__head.t"), ttl_us) + 1)) \
+        .first()[0]
+    duplicate = ~F.col("__is_head")
+    if max_len is not None:
+        long_rows = materialize(marked.filter("__long").select("event_id", "__t", "partition", "offset",
+                                                               "__is_head"), "dedup-long")
+        accepted = _chain_accepted(long_rows, ttl_us, bucket_ms * 1000, int(max_len)) \
             .withColumn("__accepted", F.lit(True))
-
-    short = marked.filter(~F.col("__long")).select("partition", "offset", "__virtual",
-                                                   (~F.col("__is_head")).alias("duplicate"))
-    if accepted_long is not None:
-        longs = marked.filter("__long").select("partition", "offset", "__virtual") \
-            .join(accepted_long, ["partition", "offset"], "left") \
-            .select("partition", "offset", "__virtual", F.col("__accepted").isNull().alias("duplicate"))
-        flags = short.unionByName(longs)
-    else:
-        flags = short
-    flags = flags.filter(~F.col("__virtual")).drop("__virtual")
-    return rows.drop("__t", "__virtual").join(flags, ["partition", "offset"])
+        marked = marked.join(broadcast_if_small(accepted), ["partition", "offset"], "left")
+        duplicate = F.when(F.col("__long"), F.col("__accepted").isNull()).otherwise(duplicate)
+    out = marked.filter(~F.col("__virtual")).withColumn("duplicate", duplicate)
+    return out.drop("__t", "__virtual", "__head", "__long", "__last", "__is_head", "__accepted")
 
 
 # --------------------------------------------------------------------------- routing
@@ -347,14 +375,16 @@ def route_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
     then dedup.  Output: one row per raw record with the raw columns, the parsed fields, ``event_ts``,
     ``event_ms``, ``route``, ``reason_code``, ``watermark`` and ``lateness_ms`` (set for late rows only).
 
-    The watermark shuffle runs over all records and comes before any filter on validation results, so
-    each payload is parsed once and later filters see plain columns.
+    Parsing and the watermark (one shuffle over all records) run once; their result is written to the
+    shared checkpoint folder, so the rejected, late and on-time branches and the dedup read stored
+    rows instead of parsing every payload again.  The dedup adds one shuffle keyed by event id.
     """
-    checked = validate_events(raw, config)
+    width = config.offset_bucket or choose_offset_bucket(raw)
+    checked = validate_events(spread_by_offset_bucket(raw, width), config)
     is_valid = F.col("reason_code").isNull()
-    stamped = late_flags(assign_watermark(checked, config.watermark_delay_ms, config.offset_bucket,
+    stamped = late_flags(assign_watermark(checked, config.watermark_delay_ms, width,
                                           watermark_carry, valid=is_valid))
-    base = checked.columns + ["event_ms", "watermark", "lateness_ms"]
+    base = [c for c in checked.columns if c != BUCKET] + ["event_ms", "watermark", "lateness_ms"]
     rejected = stamped.filter(~is_valid).withColumns({"event_ms": F.lit(None).cast("long"),
                                                      "watermark": F.lit(None).cast("long"),
                                                      "lateness_ms": F.lit(None).cast("long"),

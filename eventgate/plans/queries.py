@@ -89,14 +89,18 @@ def dead_letters(spark: SparkSession, base: str) -> DataFrame:
     return records.dead_letters(_routed(spark, base))
 
 
+def _spread_and_validate(spark, base):
+    return quality.validate_events(quality.spread_by_offset_bucket(_raw(spark, base)))
+
+
 def assign_watermark(spark: SparkSession, base: str) -> DataFrame:
-    checked = quality.validate_events(_raw(spark, base))
+    checked = _spread_and_validate(spark, base)
     stamped = quality.assign_watermark(checked, valid=F.col("reason_code").isNull())
     return stamped.filter(F.col("reason_code").isNull()).select(*KEY, "event_ms", "watermark")
 
 
 def route_late(spark: SparkSession, base: str) -> DataFrame:
-    checked = quality.validate_events(_raw(spark, base))
+    checked = _spread_and_validate(spark, base)
     stamped = quality.late_flags(quality.assign_watermark(checked, valid=F.col("reason_code").isNull()))
     return stamped.filter(F.col("reason_code").isNull()).select(*KEY, "late", "lateness_ms")
 

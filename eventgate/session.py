@@ -82,6 +82,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Writes ``df`` once as Parquet under a new folder of the shared checkpoint folder and returns the
+    table read back.  Later plans that use it several times read the stored rows instead of
+    recomputing the lineage, and the lineage is cut (a reliable checkpoint that computes only once)."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so that Python-side helpers can use a local path."""
     if path.startswith("file:"):
