@@ -366,6 +366,54 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
 # --------------------------------------------------------------------------- routing
 
 
+def stamp_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
+                  watermark_carry: DataFrame | None = None) -> DataFrame:
+    """Validation, watermark and late flags of every raw record (the stored watermark stage)."""
+    width = config.offset_bucket or choose_offset_bucket(raw)
+    checked = validate_events(spread_by_offset_bucket(raw, width), config)
+    return late_flags(assign_watermark(checked, config.watermark_delay_ms, width, watermark_carry,
+                                       valid=F.col("reason_code").isNull()))
+
+
+# Columns of a routed record, before the route itself.
+ROUTED_BASE = ["partition", "offset", "observed_at", "value", "parse_ok", *FIELDS, "reason_code", "event_ts",
+               "event_ms", "watermark", "lateness_ms"]
+
+
+def split_routes(stamped: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
+                 dedup_carry: DataFrame | None = None, held: DataFrame | None = None,
+                 hold_from=None) -> tuple[DataFrame, DataFrame | None]:
+    """Routes stamped records; returns (routed, still_held).
+
+    ``held`` are on-time records of earlier input whose dedup decision was not final yet; they are
+    decided again together with the new on-time records.  With ``hold_from`` (a timestamp) on-time
+    records that arrived at or after it are not routed but returned as ``still_held``: a record of
+    another log partition that is read later may still precede them in arrival order.  Rejected and
+    late records never wait.
+    """
+    is_valid = F.col("reason_code").isNull()
+    none = F.lit(None).cast("long")
+    rejected = stamped.filter(~is_valid).withColumns({"event_ms": none, "watermark": none, "lateness_ms": none})
+    rejected = rejected.select(*ROUTED_BASE).withColumn("route", F.lit(schemas.DLQ))
+    late = stamped.filter(is_valid & F.col("late")).select(*ROUTED_BASE).withColumn("route", F.lit(schemas.LATE))
+    on_time = stamped.filter(is_valid & ~F.col("late")).select(*ROUTED_BASE)
+    if held is not None:
+        on_time = on_time.unionByName(held.select(*ROUTED_BASE))
+    deduped = dedup_ttl(on_time, config.dedup_ttl_ms, dedup_carry, config.dedup_bucket_ms)
+    out_on_time = deduped.withColumns({
+        "route": F.when(F.col("duplicate"), F.lit(schemas.DLQ)).otherwise(F.lit(schemas.CLEAN)),
+        "reason_code": F.when(F.col("duplicate"), F.lit(schemas.DUPLICATE_EVENT)),
+        "watermark": none,
+        "lateness_ms": none,
+    }).select(*ROUTED_BASE, "route")
+    still_held = None
+    if hold_from is not None:
+        cut = F.lit(hold_from).cast("timestamp")
+        out_on_time = out_on_time.filter(F.col("observed_at") < cut)
+        still_held = on_time.filter(F.col("observed_at") >= cut)
+    return rejected.unionByName(late).unionByName(out_on_time), still_held
+
+
 def route_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
                   watermark_carry: DataFrame | None = None,
                   dedup_carry: DataFrame | None = None) -> DataFrame:
@@ -379,26 +427,8 @@ def route_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
     shared checkpoint folder, so the rejected, late and on-time branches and the dedup read stored
     rows instead of parsing every payload again.  The dedup adds one shuffle keyed by event id.
     """
-    width = config.offset_bucket or choose_offset_bucket(raw)
-    checked = validate_events(spread_by_offset_bucket(raw, width), config)
-    is_valid = F.col("reason_code").isNull()
-    stamped = late_flags(assign_watermark(checked, config.watermark_delay_ms, width,
-                                          watermark_carry, valid=is_valid))
-    base = [c for c in checked.columns if c != BUCKET] + ["event_ms", "watermark", "lateness_ms"]
-    rejected = stamped.filter(~is_valid).withColumns({"event_ms": F.lit(None).cast("long"),
-                                                     "watermark": F.lit(None).cast("long"),
-                                                     "lateness_ms": F.lit(None).cast("long"),
-                                                     "route": F.lit(schemas.DLQ)})
-    late = stamped.filter(is_valid & F.col("late")).select(*base).withColumn("route", F.lit(schemas.LATE))
-    on_time = stamped.filter(is_valid & ~F.col("late"))
-    deduped = dedup_ttl(on_time, config.dedup_ttl_ms, dedup_carry, config.dedup_bucket_ms)
-    out_on_time = deduped.withColumns({
-        "route": F.when(F.col("duplicate"), F.lit(schemas.DLQ)).otherwise(F.lit(schemas.CLEAN)),
-        "reason_code": F.when(F.col("duplicate"), F.lit(schemas.DUPLICATE_EVENT)),
-        "watermark": F.lit(None).cast("long"),
-        "lateness_ms": F.lit(None).cast("long"),
-    }).select(*base, "route")
-    return rejected.select(*base, "route").unionByName(late).unionByName(out_on_time)
+    routed, _ = split_routes(stamp_records(raw, config, watermark_carry), config, dedup_carry)
+    return routed
 
 
 ROUTE_COLUMNS = ["partition", "offset", "route", "reason_code", "event_id", "watermark", "lateness_ms"]

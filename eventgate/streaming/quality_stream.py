@@ -1,15 +1,21 @@
 """The quality job as a Structured Streaming query.
 
 ``readStream`` delivers raw records in micro-batches; ``foreachBatch`` runs the batch operators of
-:mod:`eventgate.operators.quality` on each batch, seeded with two state tables from earlier batches:
+:mod:`eventgate.operators.quality` on each batch, seeded with three state tables from earlier batches:
 
 * ``watermark``: per log partition, the greatest valid event time and the latest arrival time;
-* ``dedup``: per event id, its last accepted arrival while it can still block a repeat.
+* ``dedup``: per event id, its last accepted arrival while it can still block a repeat;
+* ``held``: on-time records whose dedup decision is not final yet.
+
+Log partitions are read at their own pace, so a record read later (of another partition) may have
+arrived earlier than records already read.  A dedup decision is final only for records that arrived
+before the earliest of the partitions' latest arrivals; later on-time records are held as state and
+decided with the next batch, or by :meth:`StreamingQualityJob.finish` when the log is complete.  So
+the batch split and any stop and restart give exactly the rows of one pass over the whole log.
 
 The batch's routes, its three outputs and the new state are written under ``batch_id=N`` and then
 committed; PV/UV totals and the distinct-user set are kept the same way when metrics are enabled.
-Delivery must follow arrival order within each log partition (as a broker does), so the per-partition
-watermark and the dedup memory give the same rows as one batch pass over the whole log.
+A replayed batch reads the state committed before it and overwrites its own folders.
 """
 
 from __future__ import annotations
@@ -18,10 +24,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from eventgate import schemas
-from eventgate.operators.quality import DEFAULT_CONFIG, QualityConfig, quality_counters, route_records
+from eventgate.operators.quality import (DEFAULT_CONFIG, QualityConfig, quality_counters, split_routes,
+                                         stamp_records)
 from eventgate.operators.records import clean_records, dead_letters, late_records
 from eventgate.session import apply_semantics
 from eventgate.streaming.state import VersionedStore, list_versions
@@ -31,6 +39,14 @@ WATERMARK_STATE = StructType([StructField("partition", IntegerType()), StructFie
 DEDUP_STATE = StructType([StructField("event_id", StringType()), StructField("accepted_at", TimestampType()),
                           StructField("partition", IntegerType()), StructField("offset", LongType())])
 USERS_STATE = StructType([StructField("user_id", StringType())])
+HELD_STATE = StructType(
+    [StructField("partition", IntegerType()), StructField("offset", LongType()),
+     StructField("observed_at", TimestampType()), StructField("value", StringType()),
+     StructField("parse_ok", BooleanType())]
+    + [StructField(f, StringType()) for f in schemas.EVENT_FIELDS]
+    + [StructField("reason_code", StringType()), StructField("event_ts", TimestampType()),
+       StructField("event_ms", LongType()), StructField("watermark", LongType()),
+       StructField("lateness_ms", LongType())])
 
 
 class StreamingQualityJob:
@@ -49,37 +65,60 @@ class StreamingQualityJob:
         prev = self.store.last_committed(below=batch_id)
         wm = self.store.read_version("state_watermark", prev, WATERMARK_STATE)
         dd = self.store.read_version("state_dedup", prev, DEDUP_STATE)
-        return prev, wm, dd
+        held = self.store.read_version("state_held", prev, HELD_STATE)
+        return prev, wm, dd, held
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch: route what is final, hold what a later record may still precede."""
         apply_semantics(batch.sparkSession)
-        prev, wm, dd = self.previous_state(batch_id)
-        routed = route_records(batch, self.config, watermark_carry=wm, dedup_carry=dd)
-        stored = self.store.write("routed", batch_id, routed)
-        self.store.write("clean", batch_id, clean_records(stored))
-        self.store.write("dlq", batch_id, dead_letters(stored, self.config.job_version))
-        self.store.write("late", batch_id, late_records(stored))
-        self.store.write("counters", batch_id, quality_counters(stored))
+        prev, wm, dd, held = self.previous_state(batch_id)
+        stamped = stamp_records(batch, self.config, watermark_carry=wm)
 
         # Watermark state: greatest valid event time and latest arrival per log partition.
-        seen = stored.groupBy("partition").agg(F.max("event_ms").alias("max_event_ms"),
-                                               F.max("observed_at").alias("last_observed"))
+        seen = stamped.groupBy("partition").agg(F.max("event_ms").alias("max_event_ms"),
+                                                F.max("observed_at").alias("last_observed"))
         if wm is not None:
             seen = seen.unionByName(wm).groupBy("partition").agg(F.max("max_event_ms").alias("max_event_ms"),
                                                                 F.max("last_observed").alias("last_observed"))
         new_wm = self.store.write("state_watermark", batch_id, seen)
+        # Later records of a partition arrive no earlier than its latest arrival, so every record that
+        # arrived before the earliest of those latest arrivals has its final dedup decision.
+        horizon = new_wm.agg(F.min("last_observed")).first()[0]
+        self._route_and_commit(stamped, batch_id, prev, dd, held, hold_from=horizon, horizon=horizon)
+
+    def finish(self) -> None:
+        """Decides every held record, once the log is complete, as one more committed batch."""
+        last = self.store.last_committed()
+        if last is None:
+            return
+        batch_id = last + 1
+        prev, wm, dd, held = self.previous_state(batch_id)
+        if held is None:
+            held = self.spark.createDataFrame([], HELD_STATE)
+        self.store.write("state_watermark", batch_id, wm)
+        horizon = wm.agg(F.min("last_observed")).first()[0]
+        empty = held.limit(0).withColumn("late", F.lit(False))
+        self._route_and_commit(empty, batch_id, prev, dd, held, hold_from=None, horizon=horizon)
+
+    def _route_and_commit(self, stamped: DataFrame, batch_id: int, prev, dd, held, hold_from, horizon) -> None:
+        routed, still_held = split_routes(stamped, self.config, dd, held, hold_from)
+        stored = self.store.write("routed", batch_id, routed)
+        self.store.write("clean", batch_id, clean_records(stored))
+        self.store.write("dlq", batch_id, dead_letters(stored, self.config.job_version))
+        self.store.write("late", batch_id, late_records(stored))
+        self.store.write("counters", batch_id, quality_counters(stored))
+        if still_held is None:
+            still_held = self.spark.createDataFrame([], HELD_STATE)
+        self.store.write("state_held", batch_id, still_held)
 
         # Dedup state: last accepted arrival per id, dropped once it can no longer block a repeat.
-        # Later records of a partition arrive no earlier than its latest arrival, so the horizon is the
-        # earliest of the partitions' latest arrivals.
-        accepted = stored.filter(F.col("route") == schemas.CLEAN).select("event_id", F.col("observed_at").alias(
-            "accepted_at"), "partition", "offset")
+        accepted = stored.filter(F.col("route") == schemas.CLEAN).select(
+            "event_id", F.col("observed_at").alias("accepted_at"), "partition", "offset")
         if dd is not None:
             accepted = accepted.unionByName(dd)
         order = F.struct("accepted_at", "partition", "offset")
         last = accepted.groupBy("event_id").agg(F.max(order).alias("s")).select(
             "event_id", "s.accepted_at", "s.partition", "s.offset")
-        horizon = new_wm.agg(F.min("last_observed")).first()[0]
         if horizon is not None:
             cutoff = F.unix_micros(F.lit(horizon).cast("timestamp")) - F.lit(self.config.dedup_ttl_ms * 1000)
             last = last.filter(F.unix_micros("accepted_at") > cutoff)
