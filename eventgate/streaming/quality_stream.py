@@ -38,6 +38,9 @@ WATERMARK_STATE = StructType([StructField("partition", IntegerType()), StructFie
                               StructField("last_observed", TimestampType())])
 DEDUP_STATE = StructType([StructField("event_id", StringType()), StructField("accepted_at", TimestampType()),
                           StructField("partition", IntegerType()), StructField("offset", LongType())])
+# Holds every on-time record when used as the cut: no arrival precedes it.
+EARLIEST = dt.datetime(1, 1, 1)
+
 USERS_STATE = StructType([StructField("user_id", StringType())])
 HELD_STATE = StructType(
     [StructField("partition", IntegerType()), StructField("offset", LongType()),
@@ -53,8 +56,11 @@ class StreamingQualityJob:
     """foreachBatch body of the streaming quality job; state and outputs live under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, config: QualityConfig = DEFAULT_CONFIG,
-                 publish_metrics: bool = False, lake_table: str | None = None):
+                 publish_metrics: bool = False, lake_table: str | None = None, partitions=None):
         self.spark = spark
+        # The log's partitions, as the broker's metadata lists them.  Until each has been read, a
+        # partition not yet seen may still deliver earlier records, so no on-time record is final.
+        self.partitions = None if partitions is None else set(partitions)
         self.store = VersionedStore(spark, root)
         self.config = config
         self.publish_metrics = publish_metrics
@@ -84,7 +90,12 @@ class StreamingQualityJob:
         # Later records of a partition arrive no earlier than its latest arrival, so every record that
         # arrived before the earliest of those latest arrivals has its final dedup decision.
         horizon = new_wm.agg(F.min("last_observed")).first()[0]
-        self._route_and_commit(stamped, batch_id, prev, dd, held, hold_from=horizon, horizon=horizon)
+        hold_from = horizon
+        if self.partitions is not None:
+            seen_partitions = {r.partition for r in new_wm.select("partition").collect()}
+            if not self.partitions <= seen_partitions:
+                hold_from = EARLIEST
+        self._route_and_commit(stamped, batch_id, prev, dd, held, hold_from=hold_from, horizon=horizon)
 
     def finish(self) -> None:
         """Decides every held record, once the log is complete, as one more committed batch."""
