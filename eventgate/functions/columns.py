@@ -1,6 +1,6 @@
 """Column expressions with the exact semantics the event model needs.
 
-Spark's defaults differ from the event contract in a few places: ``trim`` misses tab and U+3000,
+Spark's defaults differ from the event model's rules in a few places: ``trim`` misses tab and U+3000,
 ``length`` counts code points rather than UTF-16 units, and the timestamp cast is both too lenient
 (no offset, ``+0800``) and too strict (lower-case ``t``/``z``, no seconds).  Each helper here closes one
 of those gaps while staying a plain column expression inside whole-stage code generation.
@@ -54,7 +54,7 @@ def epoch_ms(ts: Column) -> Column:
 def strict_instant(text: Column) -> Column:
     """The instant of an ISO-8601 date-time with an offset, else null.
 
-    The shape is checked first, so forms that Spark's cast would accept but the contract refuses
+    The shape is checked first, so forms that Spark's cast would accept but the event model refuses
     (no offset, a space separator, ``+0800``, epoch numbers, surrounding blanks) give null.  Lower-case
     ``t``/``z`` are upper-cased and a missing ``:ss`` is supplied before the cast, which also rejects
     dates and clock values that do not exist.
