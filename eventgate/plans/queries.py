@@ -170,12 +170,16 @@ def raw_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rollback_reprocess(spark: SparkSession, base: str, request_id=None) -> DataFrame:
-    """Reprocesses one replay request (default: the smallest accepted request id)."""
+    """Reprocesses one replay request (default: the smallest accepted request id) with fresh quality
+    state, writes its clean, dead-letter and late outputs, and returns the replayed records' routes.
+    A request that names a partition twice is refused and yields nothing."""
     starts = read_replay_starts(spark, table_path(base, "replay_starts"))
     if request_id is None:
         request_id = replay.accepted_requests(starts).agg(F.min("request_id")).first()[0]
-    routed = replay.rollback_reprocess(_raw(spark, base), starts, request_id)
-    return routed.select(*KEY, "route", "reason_code", "event_id")
+    replayed = replay.replay_from(_raw(spark, base), starts, request_id).select(
+        "partition", "offset", "observed_at", "value")
+    outputs = run_quality_job(replayed, work_dir(spark, "rollback"))
+    return outputs.read(spark, "routed").select(*KEY, "route", "reason_code", "event_id")
 
 
 # ----------------------------------------------------------------------------- metrics
