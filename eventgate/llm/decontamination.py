@@ -15,12 +15,11 @@ from pyspark.sql import types as T
 
 from eventgate.functions.frames import broadcast_if_small
 from eventgate.llm.batches import text_slices, texts_of
+from eventgate.llm.hash_filter import hash_filter, passes
 from eventgate.llm.word_hashes import split_words
 from eventgate.session import materialize
 
 SHINGLE_WORDS = 3
-# The filter of known shingles has this many bits, as a power of two, at any size of the benchmark.
-FILTER_BITS = 25
 BROADCAST_WINDOWS = 50_000
 
 
@@ -55,22 +54,6 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str, window_words
     return rows.groupBy("words", "shingles").agg(F.collect_set("item").alias("items"))
 
 
-def shingle_filter(hashes: DataFrame) -> np.ndarray:
-    """A bit map of the ``shingle`` hashes.  Rows are merged by machine word on the cluster, so that at most
-    2^(FILTER_BITS - 6) of them reach the driver."""
-    slot = F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1)
-    merged = hashes.select(F.shiftright(slot, 6).alias("place"),
-                           F.expr("shiftleft(1L, cast(shingle & 63 as int))").alias("bit")) \
-        .groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[merged.column("place").to_numpy()] = merged.column("bits").to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
-
-
-def _known(hashes: np.ndarray, filter_bits: np.ndarray) -> np.ndarray:
-    return filter_bits[(hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", window_words: int = 13) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, ``n_hit`` (words inside any occurrence of a window) and
@@ -88,7 +71,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     sizes = [row["size"] for row in windows.select(
         F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("size")).distinct().collect()]
     placed = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
-    all_known = spark.sparkContext.broadcast(shingle_filter(placed))
+    all_known = spark.sparkContext.broadcast(hash_filter(placed, "shingle"))
 
     def count(batches):
         import pyarrow as pa
@@ -97,7 +80,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
             words = split_words(texts_of(batch, "text"))
             for size in sizes:
                 hashes = words.shingles(size)[0]
-                found, times = np.unique(hashes[_known(hashes, all_known.value)], return_counts=True)
+                found, times = np.unique(hashes[passes(hashes, all_known.value)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())],
                                                  names=["shingle", "n"])
 
@@ -108,7 +91,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         .where("rarest.n > 0").select("window", "rarest.shingle", "rarest.offset")
     prefixes = materialize(windows.join(rarest, "window").select("shingle", "offset", "words", "items"),
                            "benchmark-prefixes")
-    prefix_known = spark.sparkContext.broadcast(shingle_filter(prefixes))
+    prefix_known = spark.sparkContext.broadcast(hash_filter(prefixes, "shingle"))
     reach = window_words - 1
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()),
@@ -124,7 +107,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
             places = [[] for _ in range(batch.num_rows)]
             for size in sizes:
                 hashes, at = words.shingles(size)
-                keep = _known(hashes, prefix_known.value)
+                keep = passes(hashes, prefix_known.value)
                 at = at[keep]
                 for shingle, word, doc in zip(hashes[keep].view(np.int64).tolist(), at.tolist(),
                                               (np.searchsorted(words.first, at, "right") - 1).tolist()):

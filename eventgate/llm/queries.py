@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgate.llm import byte_bpe, decontamination, language_mixture, token_counts, token_files, toxicity, vector_search
+from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, token_counts, token_files, toxicity, vector_search
+from eventgate.llm.known_licences import KNOWN_LICENCES
 from eventgate.session import work_dir
 from eventgate.sources import table_path
 
@@ -86,3 +87,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding among all embeddings."""
     vectors = read(spark, folder, "embeddings")
     return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are a known licence text or carry a licence notice."""
+    texts = [F.struct(F.lit(name).alias("name"), F.lit(text).alias("text")) for name, text in KNOWN_LICENCES]
+    known = spark.range(1).select(F.inline(F.array(*texts)))
+    return licence_scan.scan_licences(read(spark, folder, "documents"), known)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of near copies of every document: five-word runs, Jaccard similarity of 0.8 or more."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
