@@ -26,6 +26,30 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.Table]:
+    """Join sorted record batches into tables that hold all rows of every value of ``column`` they hold, each of
+    about ``max_bytes`` unless one value alone takes more."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1024):
+            part = batch.slice(start, 1024)
+            values = part.column(column).to_numpy()
+            if size > max_bytes:
+                last = waiting[-1].column(column)[-1].as_py()
+                cut = int(np.argmax(values != last)) if (values != last).any() else len(values)
+                waiting.append(part.slice(0, cut))
+                part = part.slice(cut)
+                if part.num_rows:
+                    yield pa.Table.from_batches(waiting)
+                    waiting, size = [], 0
+            if part.num_rows:
+                waiting.append(part)
+                size += part.nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a batch; null counts as empty."""
     return [text or "" for text in batch.column(column).to_pylist()]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, token_counts, token_files, toxicity, vector_search
+from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, suffix_dedup, token_counts, token_files, toxicity, vector_search
 from eventgate.llm.known_licences import KNOWN_LICENCES
 from eventgate.session import work_dir
 from eventgate.sources import table_path
@@ -15,6 +15,9 @@ from eventgate.sources import table_path
 # Split pattern of the byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Documents count as toxic from this chance on.
+TOXIC_FROM = 0.3
+
 
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -54,13 +57,18 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents that are not held out."""
+    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    return toxicity.fit_toxicity(docs.where(~held_out()).select("doc_id", "text").join(known, "doc_id"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is toxic, learned from the labels of the documents that are not held out."""
     docs = read(spark, folder, "documents")
-    labelled = docs.where(~held_out()).select("doc_id", "text").join(read(spark, folder, "labels"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled))
-    return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    model = toxicity_model(docs, read(spark, folder, "labels"))
+    return docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +107,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of near copies of every document: five-word runs, Jaccard similarity of 0.8 or more."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that stand more than once."""
+    return suffix_dedup.remove_repeats(read(spark, folder, "documents")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

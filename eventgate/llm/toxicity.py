@@ -9,11 +9,12 @@ dictionary shortens most; the chance that such a document is toxic is calibrated
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventgate.llm.batches import PieceCache, text_slices, texts_of
 
@@ -71,22 +72,22 @@ class ToxicityModel:
         return PieceCache(lengths)
 
 
-def _shortest_windows(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``id`` and ``length`` (of the shortest window) for each row of (id, text)."""
-    schema = T.StructType([docs.schema["id"], T.StructField("length", T.IntegerType())])
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measure(batches):
-        import pyarrow as pa
+def window_lengths(model: ToxicityModel, text: Column) -> Column:
+    """The length of each text's shortest window."""
+    shipped = SparkSession.active().sparkContext.broadcast(model)
 
+    @F.pandas_udf("int")
+    def measure(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         cache = shipped.value.shortest()
-        for batch in text_slices(batches, "text"):
-            words = [words_of(text) for text in texts_of(batch, "text")]
-            length = cache.lookup(words)
-            shortest = [min(map(length, each), default=LENGTH_LIMIT) for each in words]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(shortest, pa.int32())], names=schema.names)
+        for column in columns:
+            shortest = []
+            for start in range(0, len(column), 256):
+                words = [words_of(text or "") for text in column.iloc[start:start + 256]]
+                length = cache.lookup(words)
+                shortest += [min(map(length, each), default=LENGTH_LIMIT) for each in words]
+            yield pd.Series(shortest, dtype="int32")
 
-    return docs.select("id", "text").mapInArrow(measure, schema)
+    return measure(text)
 
 
 def _labelled_words(labelled: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     A word enters the toxic dictionary if at least ``min_groups`` groups of different toxic texts hold it, they
     number ``min_share`` of all toxic texts or more, and it is ``min_ratio`` times as common there as in ordinary texts.  ``max_words`` bounds each dictionary, the most
     frequent words first.  Counting runs on the cluster; only the dictionaries and a table of counts by window
-    length reach the driver.  Without labelled rows of both kinds, every text later scores 0.
+    length reach the driver.  Rows with a null label are left out, null texts have no words, and repeated rows count
+    as often as they occur.  Without labelled rows of both kinds, every text later scores 0.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")) \
         .where("toxic in (0, 1)")
@@ -134,8 +136,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     common = [row["word"] for row in usual.orderBy(F.desc("usual"), "word").limit(max_words).collect()][::-1]
     # Dictionaries of one size: otherwise the larger one's matches cost more.
     model = ToxicityModel(toxic_words, common[-max(len(toxic_words), 1):], [])
-    measured = _shortest_windows(rows.select(F.col("toxic").alias("id"), "text"), model)
-    seen = {(row["length"], row["id"]): row["count"] for row in measured.groupBy("length", "id").count().collect()}
+    measured = rows.select("toxic", window_lengths(model, F.col("text")).alias("length"))
+    seen = {(row["length"], row["toxic"]): row["count"] for row in measured.groupBy("length", "toxic").count().collect()}
     prior = totals[1] / (totals[0] + totals[1])
     best = 0.0
     for length in reversed(range(LENGTH_LIMIT + 1)):  # a shorter window is never less suspicious
@@ -145,12 +147,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id and ``score``, the chance from 0 to 1 that its whole text is toxic.
-
-    Null and empty texts have no words and get the lowest chance.  Null ids and repeated rows are kept, an empty
-    table gives an empty result, and other columns of ``docs`` are ignored.
-    """
-    measured = _shortest_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), model)
+def toxicity(model: ToxicityModel, text: Column) -> Column:
+    """The chance from 0 to 1 that a whole text is toxic.  Null, empty and wordless texts get the lowest chance."""
     chances = F.array(*[F.lit(float(chance)) for chance in model.chances])
-    return measured.select(F.col("id").alias(id_col), F.element_at(chances, F.col("length") + 1).alias("score"))
+    return F.element_at(chances, window_lengths(model, text) + 1)
