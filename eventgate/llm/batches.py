@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text handled at once inside a task.  A longer single text forms a slice of its own.
-SLICE_BYTES = 4 << 20
+# Text handled at once inside a task: arrays over it take some 50 bytes per byte.  A longer single text forms a slice of
+# its own.
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
@@ -58,7 +59,7 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
 class PieceCache:
     """Remembers the result for each distinct piece of text, computed in bulk, up to a fixed number."""
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 250_000):
         self.known: dict = {}
         self.compute = compute
         self.capacity = capacity

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgate.functions.frames import broadcast_if_small
 from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, suffix_dedup, token_counts, token_files, toxicity, vector_search
 from eventgate.llm.known_licences import KNOWN_LICENCES
-from eventgate.session import work_dir
+from eventgate.session import materialize, work_dir
 from eventgate.sources import table_path
 
 # Split pattern of the byte-level vocabularies.
@@ -24,6 +25,8 @@ def tokenizer_path(name: str) -> str:
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder.  Rows go to Python functions in batches of a few megabytes, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -59,8 +62,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learned from the labelled documents that are not held out."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.where(~held_out()).select("doc_id", "text").join(known, "doc_id"))
+    known = broadcast_if_small(labels.where("toxic is not null").select("doc_id", "toxic"))
+    labelled = docs.where(~held_out()).select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    return toxicity.fit_toxicity(materialize(labelled, "labelled"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

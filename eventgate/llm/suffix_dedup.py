@@ -20,8 +20,7 @@ from eventgate.llm.repeated_windows import RunHashes, cut_pieces, repeated_windo
 from eventgate.llm.word_hashes import scramble
 from eventgate.session import materialize
 
-# Bytes of text whose pieces are cut together, and bytes of pieces that share a suffix array.
-SLICE_BYTES = 1 << 20
+# Bytes of pieces that share a suffix array.
 ARRAY_BYTES = 1 << 20
 # Different pieces of one anchor that are compared in one task.  Beyond, they are cut into single windows, each of which
 # is its own anchor, so that no group grows with the corpus.
@@ -72,7 +71,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def count(batches):
         import pyarrow as pa
 
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             pieces = cut_pieces(*_joined(texts_of(batch, "text")), window, gram)
             order = np.lexsort((pieces["piece"], pieces["anchor"]))
             anchor, piece = pieces["anchor"][order], pieces["piece"][order]
@@ -94,7 +93,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         import pyarrow as pa
 
         repeated, varied, crowded = filters.value
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             data, ends = _joined(texts_of(batch, "text"))
             pieces = cut_pieces(data, ends, window, gram)
             keep = passes(pieces["anchor"], repeated)

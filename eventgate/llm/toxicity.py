@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgate.functions.frames import broadcast_if_small
 from eventgate.llm.batches import PieceCache, text_slices, texts_of
+from eventgate.session import materialize
 
 WINDOW_BYTES = 24
 # Longest window length told apart; documents without words get it too.
@@ -109,31 +111,36 @@ def _labelled_words(labelled: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", min_groups: int = 5,
-                 min_share: float = 0.005, min_ratio: int = 50, max_words: int = 4096) -> ToxicityModel:
+                 min_share: float = 0.005, min_ratio: int = 50, max_words: int = 4096,
+                 max_ordinary: int = 10_000) -> ToxicityModel:
     """Learn a model from all rows of ``labelled`` with a label of 0 or 1.
 
     A word enters the toxic dictionary if at least ``min_groups`` groups of different toxic texts hold it, they
     number ``min_share`` of all toxic texts or more, and it is ``min_ratio`` times as common there as in ordinary texts.  ``max_words`` bounds each dictionary, the most
-    frequent words first.  Counting runs on the cluster; only the dictionaries and a table of counts by window
+    frequent words first; those of the ordinary one come from about ``max_ordinary`` ordinary texts, chosen by hash.  Counting runs on the cluster; only the dictionaries and a table of counts by window
     length reach the driver.  Rows with a null label are left out, null texts have no words, and repeated rows count
     as often as they occur.  Without labelled rows of both kinds, every text later scores 0.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")) \
         .where("toxic in (0, 1)")
-    words = _labelled_words(rows)
     totals = {row["toxic"]: row["n"] for row in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel([], [], [0.0] * (LENGTH_LIMIT + 1))
-    suspects = words.where("toxic = 1").select("group", F.explode("words").alias("word")) \
-        .groupBy("word").agg(F.count_distinct("group").alias("groups"), F.count("*").alias("texts")) \
-        .where(F.col("groups") >= max(min_groups, min_share * totals[1]))
-    usual = words.where("toxic = 0").select(F.explode("words").alias("word")).groupBy("word") \
-        .agg(F.count("*").alias("usual"))
+    suspects = materialize(
+        _labelled_words(rows.where("toxic = 1")).select("group", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.count_distinct("group").alias("groups"), F.count("*").alias("texts"))
+        .where(F.col("groups") >= max(min_groups, min_share * totals[1])), "suspect-words")
+    ordinary = rows.where("toxic = 0")
+    usual = _labelled_words(ordinary).select(F.explode("words").alias("word")) \
+        .join(broadcast_if_small(suspects.select("word")), "word").groupBy("word").agg(F.count("*").alias("usual"))
     telling = suspects.join(usual, "word", "left") \
         .where(F.col("texts") * totals[0] > F.coalesce("usual", F.lit(0)) * min_ratio * totals[1])
+    share = F.lit(int(min(1.0, max_ordinary / totals[0]) * 1_000_000))
+    frequent = _labelled_words(ordinary.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)) \
+        .select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     # Most frequent words last: matches near the end of a dictionary are the cheapest.
     toxic_words = [row["word"] for row in telling.orderBy(F.desc("texts"), "word").limit(max_words).collect()][::-1]
-    common = [row["word"] for row in usual.orderBy(F.desc("usual"), "word").limit(max_words).collect()][::-1]
+    common = [row["word"] for row in frequent.orderBy(F.desc("texts"), "word").limit(max_words).collect()][::-1]
     # Dictionaries of one size: otherwise the larger one's matches cost more.
     model = ToxicityModel(toxic_words, common[-max(len(toxic_words), 1):], [])
     measured = rows.select("toxic", window_lengths(model, F.col("text")).alias("length"))
