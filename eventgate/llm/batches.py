@@ -59,7 +59,7 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
 class PieceCache:
     """Remembers the result for each distinct piece of text, computed in bulk, up to a fixed number."""
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 250_000):
+    def __init__(self, compute: Callable[[list], list], capacity: int = 400_000):
         self.known: dict = {}
         self.compute = compute
         self.capacity = capacity
@@ -69,17 +69,9 @@ class PieceCache:
         pieces = set().union(*documents)
         missing = pieces.difference(self.known)
         if len(self.known) + len(missing) > self.capacity:
-            self.known.clear()
-            missing = pieces
+            # What these documents use again is likely frequent and stays.
+            self.known = {piece: self.known[piece] for piece in pieces - missing}
         if missing:
             missing = list(missing)
             self.known.update(zip(missing, self.compute(missing)))
         return self.known.__getitem__
-
-
-def byte_balanced(pieces: list[str], max_bytes: int = 1 << 20) -> Iterator[list[str]]:
-    """Split a list into consecutive batches of about ``max_bytes`` characters each."""
-    ends = np.cumsum([len(piece) for piece in pieces]) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(pieces)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield pieces[start:end]

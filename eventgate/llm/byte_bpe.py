@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from eventgate.llm.batches import PieceCache, text_slices, texts_of
 
-# The character of byte b is chr(FIRST_CHARACTER + b): 256 letters without case folding or white space.
-FIRST_CHARACTER = 0x4E00
+# Bytes become 256 characters that are neither white space nor special to sentencepiece.
+BYTE_CHARACTERS = {byte: 0x4E00 + byte for byte in range(256)}
 UNKNOWN = "<unk>"
 
 
 def byte_characters(data: bytes) -> str:
-    return data.decode("latin-1").translate({b: FIRST_CHARACTER + b for b in range(256)})
+    return data.decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -29,7 +29,7 @@ def canonical_lines(text: Column) -> Column:
     for variant, usual in SPELLINGS:
         text = F.replace(text, F.lit(variant), F.lit(usual))
     words = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(canonical: Column) -> Column:

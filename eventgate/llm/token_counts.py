@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventgate.llm.batches import text_slices, texts_of
-from eventgate.llm.word_tokens import length_cache, read_word_tokenizer
+from eventgate.llm.word_tokens import WordEncoder, read_word_tokenizer
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -15,7 +15,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """One row per row of ``docs``: its id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than
     ``limit`` tokens).
 
-    ``tokenizer_file`` is a JSON file of the tokenizers library that drops white space.  Texts are encoded in
+    ``tokenizer_file`` is a JSON file of the tokenizers library that drops white space and case.  Texts are encoded in
     Arrow batches balanced by bytes and cut at white space, which never changes the tokens; only lengths come
     back.  No begin, end or other special token is added; special strings inside a text are single tokens.
 
@@ -30,13 +30,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        cache = length_cache(shipped.value)
+        encoder = WordEncoder(shipped.value, len)
         for batch in text_slices(batches, "text"):
-            pieces = [text.split(" ") for text in texts_of(batch, "text")]
-            length = cache.lookup(pieces)
+            counts = [sum(lengths) for lengths in encoder.encode(texts_of(batch, "text"))]
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), sizes, pa.array([sum(map(length, each)) for each in pieces], pa.int64())],
+                [batch.column("id"), sizes, pa.array(counts, pa.int64())],
                 names=["id", "n_bytes", "n_tokens"])
 
     counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(count, schema)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventgate.llm.batches import text_slices, texts_of
-from eventgate.llm.word_tokens import id_cache, read_word_tokenizer
+from eventgate.llm.word_tokens import WordEncoder, read_word_tokenizer
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int | None = None,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write the ids to a new folder ``path``, ``end_id`` after each document.
 
-    ``tokenizer_file`` is a JSON file of the tokenizers library that drops white space; no special tokens are
+    ``tokenizer_file`` is a JSON file of the tokenizers library that drops white space and case; no special tokens are
     added.  Null and empty texts have no ids but ``end_id``.  Documents with a null id come first; repeated
     ids stay as separate documents next to each other.  Other columns of ``docs`` are ignored.  An empty table
     gives a readable folder without documents.
@@ -39,11 +39,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         from eventgate.llm.packed_blocks import pack
 
-        cache, start, shard = id_cache(shipped.value), 0, TaskContext.get().partitionId()
+        encoder, start, shard = WordEncoder(shipped.value, bytes), 0, TaskContext.get().partitionId()
         for batch in text_slices(batches, "text"):
-            pieces = [text.split(" ") for text in texts_of(batch, "text")]
-            ids_of = cache.lookup(pieces)
-            rows = [b"".join(map(ids_of, each)) + end for each in pieces]
+            rows = [b"".join(ids) + end for ids in encoder.encode(texts_of(batch, "text"))]
             values = np.frombuffer(b"".join(rows), "<u4")
             blocks, block_starts = pack(values)
             one = pa.array([0, batch.num_rows], pa.int32())

@@ -55,7 +55,8 @@ class ToxicityModel:
             write_dict_id=False)
 
         def compressor(words: list[str]):
-            content = zstandard.ZstdCompressionDict(b"".join(map(window, words)) or b"\0" * 8,
+            # The library does not look up the last bytes of a dictionary, so no word may stand there.
+            content = zstandard.ZstdCompressionDict(b"".join(map(window, words)) + b"\n" * 32,
                                                     dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             content.precompute_compress(compression_params=settings)
             return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress

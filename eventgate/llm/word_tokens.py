@@ -1,29 +1,38 @@
 """Encoding with a word tokenizer (one that drops white space) by distinct words.
 
-White space is a safe boundary for such a tokenizer: no token spans it, so a text has the tokens of its
-space-separated pieces in order, however long it is.  A task encodes each distinct piece once.
+White space is a safe boundary for such a tokenizer: no token spans it, so a text has the tokens of its space-separated
+pieces in order, however long it is.  A task encodes each distinct piece once, many at a time.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 
-from eventgate.llm.batches import PieceCache, byte_balanced
+from eventgate.llm.batches import PieceCache
+
+# Stands between pieces that are encoded in one call; pieces that hold it are encoded alone.
+SEPARATOR = "¦"
+PIECES_PER_CALL = 256
+# Full stops and commas at the end of a word are tokens of their own, so they may be split off.
+WORD_END = re.compile(rb"(?<=[a-z])([.,]+)(?=[ \n])")
 
 
 def read_word_tokenizer(path: str) -> bytes:
     """The bytes of a tokenizers JSON file, for shipping to tasks.
 
-    Raises ValueError when the tokenizer keeps white space, as pieces could then not be encoded apart.
+    Raises ValueError when the tokenizer keeps white space or tells upper from lower case, as pieces could then not be
+    encoded apart.
     """
     with open(path, "rb") as file:
         data = file.read()
-    tokenizer = load_tokenizer(data)
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in ("up  to\nit", "up", "to", "it", " ")]
-    if ids[0] != ids[1] + ids[2] + ids[3] or ids[4]:
-        raise ValueError(f"{path} keeps white space; a word tokenizer is needed")
+    encode = load_tokenizer(data).encode
+    ids = [encode(text, add_special_tokens=False).ids for text in ("up  To\nit., so", "up", "to", "it", ".,", "so", " ")]
+    if ids[0] != sum(ids[1:6], []) or ids[6]:
+        raise ValueError(f"{path}: a tokenizer that drops white space and case is needed")
     return data
 
 
@@ -38,23 +47,45 @@ def load_tokenizer(data: bytes):
     return tokenizer
 
 
-def length_cache(data: bytes) -> PieceCache:
-    """Token count of each piece."""
-    tokenizer = load_tokenizer(data)
-
-    def lengths(pieces: list[str]) -> list[int]:
-        return [len(encoding) for batch in byte_balanced(pieces)
-                for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-
-    return PieceCache(lengths)
-
-
-def id_cache(data: bytes) -> PieceCache:
-    """Token ids of each piece, as little-endian unsigned 32-bit integers."""
-    tokenizer = load_tokenizer(data)
-
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(encoding.ids, "<u4").tobytes() for batch in byte_balanced(pieces)
-                for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-
-    return PieceCache(ids)
+class WordEncoder:
+    """Token ids of texts, piece by piece."""
+
+    def __init__(self, data: bytes, result: Callable[[np.ndarray], object]):
+        """``result`` makes what is remembered for a piece from its ids."""
+        self.tokenizer = load_tokenizer(data)
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.result = result
+        self.cache = PieceCache(self._encode)
+
+    def pieces(self, text: str) -> list[bytes]:
+        data = text.encode()
+        folded = data.lower()
+        # Special strings count only as they are written, so texts that may hold one keep their case and punctuation.
+        if any(token in folded for token in self.special):
+            return data.split(b" ")
+        return WORD_END.sub(rb" \1", folded).split(b" ")
+
+    def _encode(self, pieces: list[bytes]) -> list:
+        texts = [piece.decode() for piece in pieces]
+        calls = [texts[start:start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL)]
+        together = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(call) for call in calls], add_special_tokens=False)
+        out, width = [], len(self.separator)
+        for call, encoding in zip(calls, together):
+            ids = np.array(encoding.ids, "<u4")
+            here = np.ones(max(0, len(ids) - width + 1), bool)
+            for shift, token in enumerate(self.separator):
+                here &= ids[shift:len(ids) - width + 1 + shift] == token
+            cuts = np.flatnonzero(here)
+            if len(cuts) == len(call) - 1:
+                out += [self.result(ids[a:b]) for a, b in zip([0, *(cuts + width).tolist()], [*cuts.tolist(), len(ids)])]
+            else:  # a piece holds the separator itself
+                out += [self.result(np.array(each.ids, "<u4"))
+                        for each in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        return out
+
+    def encode(self, texts: list[str]) -> list[list]:
+        """For each text the results of its pieces, in order."""
+        pieces = [self.pieces(text) for text in texts]
+        known = self.cache.lookup(pieces)
+        return [list(map(known, each)) for each in pieces]
