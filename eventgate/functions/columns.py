@@ -86,3 +86,16 @@ def share_tenths(part: Column, total: Column) -> Column:
     p = part.cast("long")
     t = total.cast("long")
     return F.when(t > 0, int_div(F.lit(2000) * p + t, F.lit(2) * t).cast("double") / 10.0)
+
+
+def strict_json_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value.  As the first of two array elements, a value with anything behind it
+    no longer fits.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) \
+        & (F.try_variant_get(pair, "$[1]", "string") == "end")
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT<"), value)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate import schemas
+from eventgate.functions.columns import strict_json_object
 from eventgate.functions.frames import broadcast_if_small, combine_rows
 
 # Verification runs tag their event ids as chk + 8 lower-case hex digits + '-' + suffix.
@@ -69,10 +70,14 @@ SELECT partition, "offset" FROM raw_log, tag WHERE contains(value, tag.t)
 
 def trace_id() -> Column:
     """Event id of any record, even broken JSON: top-level event_id, else event.event_id, else the first
-    "event_id" : "..." text in the payload; empty results count as null."""
-    parsed = F.try_parse_json(F.col("value"))
-    top = F.try_variant_get(parsed, "$.event_id", "string")
-    nested = F.try_variant_get(parsed, "$.event.event_id", "string")
+    "event_id" : "..." text in the payload; only strings count, and empty results are null."""
+    parsed = strict_json_object(F.col("value"))
+
+    def string_at(path: str) -> Column:
+        found = F.try_variant_get(parsed, path, "variant")
+        return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+
+    top, nested = string_at("$.event_id"), string_at("$.event.event_id")
     scanned = F.regexp_extract(F.col("value"), r'"event_id"\s*:\s*"([^"]*)"', 1)
     return F.coalesce(F.nullif(top, F.lit("")), F.nullif(nested, F.lit("")), F.nullif(scanned, F.lit("")))
 
@@ -212,9 +217,12 @@ def consumer_backlog(positions: DataFrame, raw: DataFrame) -> DataFrame:
 
 def verify_runs(raw: DataFrame, routes: DataFrame) -> DataFrame:
     """Per verification run tag found in the raw log: route counts against the eight-record expectation."""
-    tags = raw.select("partition", "offset",
-                      F.array_distinct(F.regexp_extract_all(F.col("value"), F.lit(RUN_TAG), 1)).alias("__tags"))
-    tagged = tags.filter(F.size("__tags") > 0).select("partition", "offset", F.explode("__tags").alias("run_tag"))
+    def found(pattern: str):
+        return F.explode(F.array_distinct(F.regexp_extract_all(F.col("value"), F.lit(pattern), 1))).alias("run_tag")
+
+    # A run is known by its tag and a dash; a payload cut off right after the tag belongs to it as well.
+    tagged = raw.select("partition", "offset", found(RUN_TAG.removesuffix("-"))) \
+        .join(raw.select(found(RUN_TAG)).distinct(), "run_tag", "left_semi")
     joined = tagged.join(routes.select("partition", "offset", "route", "reason_code"), ["partition", "offset"])
     agg = joined.groupBy("run_tag").agg(
         F.count(F.lit(1)).alias("raw_count"),

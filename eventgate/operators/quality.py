@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
+from eventgate.functions.columns import strict_json_object
 from eventgate.functions.frames import broadcast_if_small
 from eventgate.session import apply_semantics, materialize
 
@@ -79,7 +80,7 @@ def parse_events(raw: DataFrame, gate: bool = True) -> DataFrame:
     the plan small).
     """
     apply_semantics(raw.sparkSession)
-    staged = raw.withColumn("__json", F.try_parse_json(F.col("value")))
+    staged = raw.withColumn("__json", strict_json_object(F.col("value")))
     ok = F.col("value").rlike(_OBJECT_START) & _no_container_fields(F.col("__json"))
     staged = staged.withColumn("parse_ok", F.coalesce(ok, F.lit(False)))
     texts = {f: F.try_variant_get(F.col("__json"), f"$.{f}", "string") for f in FIELDS}

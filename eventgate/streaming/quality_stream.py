@@ -56,8 +56,12 @@ class StreamingQualityJob:
     """foreachBatch body of the streaming quality job; state and outputs live under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, config: QualityConfig = DEFAULT_CONFIG,
-                 publish_metrics: bool = False, lake_table: str | None = None, partitions=None):
+                 publish_metrics: bool = False, lake_table: str | None = None, partitions=None,
+                 idle_ms: int | None = None):
         self.spark = spark
+        # A partition this far behind the newest arrival counts as silent and holds back no other.  Only for logs
+        # whose partitions are delivered together; None waits for every partition.
+        self.idle_ms = idle_ms
         # The log's partitions, as the broker's metadata lists them.  Until each has been read, a
         # partition not yet seen may still deliver earlier records, so no on-time record is final.
         self.partitions = None if partitions is None else set(partitions)
@@ -89,12 +93,15 @@ class StreamingQualityJob:
         new_wm = self.store.write("state_watermark", batch_id, seen)
         # Later records of a partition arrive no earlier than its latest arrival, so every record that
         # arrived before the earliest of those latest arrivals has its final dedup decision.
-        horizon = new_wm.agg(F.min("last_observed")).first()[0]
+        horizon, newest = new_wm.agg(F.min("last_observed"), F.max("last_observed")).first()
         hold_from = horizon
         if self.partitions is not None:
             seen_partitions = {r.partition for r in new_wm.select("partition").collect()}
             if not self.partitions <= seen_partitions:
                 hold_from = EARLIEST
+        if self.idle_ms is not None and newest is not None:
+            hold_from = max(hold_from, newest - dt.timedelta(milliseconds=self.idle_ms))
+            horizon = max(horizon, hold_from)
         self._route_and_commit(stamped, batch_id, prev, dd, held, hold_from=hold_from, horizon=horizon)
 
     def finish(self) -> None:
@@ -156,7 +163,7 @@ class StreamingQualityJob:
         if prev is not None:
             for r in self.store.read_version("metrics", prev, schemas.METRICS_SCHEMA).collect():
                 before[r["metric_name"]] = r["metric_value"]
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = dt.datetime.now(dt.timezone.utc)
         rows = [("pv", before["pv"] + added, stamp), ("uv", before["uv"] + added_uv, stamp)]
         self.store.write("metrics", batch_id, self.spark.createDataFrame(rows, schemas.METRICS_SCHEMA))
 

@@ -37,11 +37,14 @@ def land(df: DataFrame, landing: str) -> int:
     return moved
 
 
-def drain(spark: SparkSession, landing: str, schema, checkpoint: str, on_batch, files_per_trigger: int = 1000):
-    """Processes all landed files with ``on_batch(batch_df, batch_id)`` and stops."""
+def drain(spark: SparkSession, landing: str, schema, checkpoint: str, on_batch):
+    """Processes all landed files with ``on_batch(batch_df, batch_id)`` and stops.
+
+    What has landed since the last call is one micro-batch, however many files it has: files come in no order of
+    offsets, so a batch of some of them could hold later records than the next.
+    """
     apply_semantics(spark)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing))
+    stream = spark.readStream.schema(schema).parquet(landing)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

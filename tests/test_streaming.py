@@ -13,6 +13,8 @@ from eventgate.plans import queries, stream_jobs
 from eventgate.session import work_dir
 from eventgate.sources import read_lake_events, read_raw_log, table_path
 from eventgate.streaming import pv_uv
+from eventgate.streaming.quality_stream import StreamingQualityJob
+from eventgate.streaming.runner import drain, land
 
 KEY = ["partition", "offset"]
 
@@ -49,6 +51,23 @@ def test_interleaved_partitions_hold_decisions(spark):
     assert got == {(0, 0): "clean", (1, 0): "dlq", (1, 1): "dlq"}
 
 
+def test_silent_partition_holds_nothing_back(spark):
+    """Partition 1 goes quiet; clean records of partition 0 come out before the log is finished, also when a slice has
+    several files."""
+    t0 = dt.datetime(2026, 5, 1)
+    body = ('{"event_id":"e%d","user_id":"u","product_id":"p","event_type":"view",'
+            '"event_time":"2026-05-01T00:00:00Z","channel":"web","device_type":"ios","page_id":"home"}')
+    rows = [(0, i, t0 + dt.timedelta(seconds=20 * i), body % i) for i in range(20)] + [(1, 0, t0, body % 99)]
+    job = StreamingQualityJob(spark, work_dir(spark, "silent"), partitions=[0, 1], idle_ms=30_000)
+    root = work_dir(spark, "silent-landing")
+    land(spark.createDataFrame(rows, schemas.RAW_SCHEMA).repartition(3), root)
+    drain(spark, root, schemas.RAW_SCHEMA, f"{root}-checkpoint", job.process_batch)
+    assert job.store.last_committed() == 0
+    assert job.routes().where("route = 'clean'").count() >= 18
+    job.finish()
+    assert job.routes().where("route = 'clean'").count() == 21
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     raw = read_raw_log(spark, table_path(small_dir, "raw_log"))
     root = work_dir(spark, "replay")
