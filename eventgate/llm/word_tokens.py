@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -36,8 +37,10 @@ def read_word_tokenizer(path: str) -> bytes:
     return data
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(data: bytes):
-    """The tokenizer without truncation or padding, on one thread: Spark runs a task per core already."""
+    """The tokenizer without truncation or padding, on one thread: Spark runs a task per core already.  A Python worker
+    loads it once for all its tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -47,16 +50,35 @@ def load_tokenizer(data: bytes):
     return tokenizer
 
 
+def encode_pieces(tokenizer, separator: list[int], result: Callable, pieces: list[bytes]) -> list:
+    """``result`` of the ids of each piece, encoding many pieces in one call."""
+    texts = [piece.decode() for piece in pieces]
+    calls = [texts[start:start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL)]
+    together = tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(call) for call in calls], add_special_tokens=False)
+    out, width = [], len(separator)
+    for call, encoding in zip(calls, together):
+        ids = np.array(encoding.ids, "<u4")
+        here = np.ones(max(0, len(ids) - width + 1), bool)
+        for shift, token in enumerate(separator):
+            here &= ids[shift:len(ids) - width + 1 + shift] == token
+        cuts = np.flatnonzero(here)
+        if len(cuts) == len(call) - 1:
+            out += [result(ids[a:b]) for a, b in zip([0, *(cuts + width).tolist()], [*cuts.tolist(), len(ids)])]
+        else:  # a piece holds the separator itself
+            out += [result(np.array(each.ids, "<u4"))
+                    for each in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return out
+
+
 class WordEncoder:
     """Token ids of texts, piece by piece."""
 
     def __init__(self, data: bytes, result: Callable[[np.ndarray], object]):
         """``result`` makes what is remembered for a piece from its ids."""
-        self.tokenizer = load_tokenizer(data)
-        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.result = result
-        self.cache = PieceCache(self._encode)
+        tokenizer = load_tokenizer(data)
+        self.special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.cache = PieceCache(partial(encode_pieces, tokenizer, separator, result))
 
     def pieces(self, text: str) -> list[bytes]:
         data = text.encode()
@@ -66,24 +88,6 @@ class WordEncoder:
             return data.split(b" ")
         return WORD_END.sub(rb" \1", folded).split(b" ")
 
-    def _encode(self, pieces: list[bytes]) -> list:
-        texts = [piece.decode() for piece in pieces]
-        calls = [texts[start:start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL)]
-        together = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(call) for call in calls], add_special_tokens=False)
-        out, width = [], len(self.separator)
-        for call, encoding in zip(calls, together):
-            ids = np.array(encoding.ids, "<u4")
-            here = np.ones(max(0, len(ids) - width + 1), bool)
-            for shift, token in enumerate(self.separator):
-                here &= ids[shift:len(ids) - width + 1 + shift] == token
-            cuts = np.flatnonzero(here)
-            if len(cuts) == len(call) - 1:
-                out += [self.result(ids[a:b]) for a, b in zip([0, *(cuts + width).tolist()], [*cuts.tolist(), len(ids)])]
-            else:  # a piece holds the separator itself
-                out += [self.result(np.array(each.ids, "<u4"))
-                        for each in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return out
-
     def encode(self, texts: list[str]) -> list[list]:
         """For each text the results of its pieces, in order."""
         pieces = [self.pieces(text) for text in texts]
