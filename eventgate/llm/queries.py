@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from eventgate.sources import table_path
 # Split pattern of the byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Applications whose workers have this package.
+SENT: set[str] = set()
 # Documents count as toxic from this chance on.
 TOXIC_FROM = 0.3
 
@@ -24,8 +29,21 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def send_package(spark: SparkSession) -> None:
+    """Sends this package to the Python workers, once per application, unless they find it by themselves."""
+    source = Path(__file__).resolve().parents[2]
+    paths = [Path(path or ".").resolve() for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if path]
+    application = spark.sparkContext.applicationId
+    if source in [Path.cwd(), *paths] or application in SENT:
+        return
+    archive = Path(tempfile.mkdtemp(prefix="eventgate-package-")) / "eventgate"
+    spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", source, "eventgate"))
+    SENT.add(application)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder.  Rows go to Python functions in batches of a few megabytes, however long the texts are."""
+    send_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark.read.parquet(table_path(folder, name))
 
