@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import schemas
-from eventgate.operators import audit, lake, metrics, quality, records, replay
+from eventgate.operators import audit, lake, metrics, quality, records, replay, route_profiles
 from eventgate.plans.quality_job import run_quality_job
 from eventgate.session import work_dir
 from eventgate.sources import (read_consumer_positions, read_lake_events, read_metric_writes, read_raw_log,
@@ -276,3 +276,19 @@ def audit_summary(spark: SparkSession, base: str) -> DataFrame:
     overall = lake.audit_summary(lake.historical_summary(detail)).select(
         F.lit(None).cast("string").alias("channel"), "total", "ok")
     return per_channel.unionByName(overall)
+
+
+def channel_routes(spark: SparkSession, base: str) -> DataFrame:
+    return route_profiles.channel_routes(_routed(spark, base))
+
+
+def reason_trend(spark: SparkSession, base: str) -> DataFrame:
+    return route_profiles.reason_trend(_routed(spark, base))
+
+
+def late_profile(spark: SparkSession, base: str) -> DataFrame:
+    return route_profiles.late_profile(_routed(spark, base))
+
+
+def top_products(spark: SparkSession, base: str) -> DataFrame:
+    return route_profiles.top_products(_routed(spark, base))
