@@ -8,6 +8,7 @@ dictionary shortens most; the chance that such a document is toxic is calibrated
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -112,29 +113,33 @@ def _labelled_words(labelled: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", min_groups: int = 5,
-                 min_share: float = 0.005, min_ratio: int = 50, max_words: int = 4096,
-                 max_ordinary: int = 10_000) -> ToxicityModel:
+                 min_ratio: int = 50, max_words: int = 4096, max_ordinary: int = 10_000) -> ToxicityModel:
     """Learn a model from all rows of ``labelled`` with a label of 0 or 1.
 
-    A word enters the toxic dictionary if at least ``min_groups`` groups of different toxic texts hold it, they
-    number ``min_share`` of all toxic texts or more, and it is ``min_ratio`` times as common there as in ordinary texts.  ``max_words`` bounds each dictionary, the most
-    frequent words first; those of the ordinary one come from about ``max_ordinary`` ordinary texts, chosen by hash.  Counting runs on the cluster; only the dictionaries and a table of counts by window
-    length reach the driver.  Rows with a null label are left out, null texts have no words, and repeated rows count
-    as often as they occur.  Without labelled rows of both kinds, every text later scores 0.
+    A word enters the toxic dictionary if at least ``min_groups`` groups of different toxic texts hold it, however many
+    toxic texts there are, and it is ``min_ratio`` times as common there as in ordinary texts.  It must also stand in so many
+    groups that, among all words tested, hardly one would stand in toxic texts alone by chance; that number grows
+    with the logarithm of the words only.  ``max_words`` bounds each dictionary, the most frequent words first; those of the ordinary one come from about ``max_ordinary`` ordinary texts,
+    chosen by hash.  Counting runs on the cluster; only the dictionaries and a table of counts by window length reach the
+    driver.  Rows with a null label are left out and null texts have no words.  Repeated rows count once for the
+    dictionaries, and as often as they occur for the chances.  Without labelled rows of both kinds, every text later
+    scores 0.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")) \
         .where("toxic in (0, 1)")
-    totals = {row["toxic"]: row["n"] for row in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    texts = materialize(rows.distinct(), "labelled-texts")
+    totals = {row["toxic"]: row["n"] for row in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel([], [], [0.0] * (LENGTH_LIMIT + 1))
     suspects = materialize(
-        _labelled_words(rows.where("toxic = 1")).select("group", F.explode("words").alias("word"))
+        _labelled_words(texts.where("toxic = 1")).select("group", F.explode("words").alias("word"))
         .groupBy("word").agg(F.count_distinct("group").alias("groups"), F.count("*").alias("texts"))
-        .where(F.col("groups") >= max(min_groups, min_share * totals[1])), "suspect-words")
-    ordinary = rows.where("toxic = 0")
+        .where(F.col("groups") >= min_groups), "suspect-words")
+    ordinary = texts.where("toxic = 0")
     usual = _labelled_words(ordinary).select(F.explode("words").alias("word")) \
         .join(broadcast_if_small(suspects.select("word")), "word").groupBy("word").agg(F.count("*").alias("usual"))
-    telling = suspects.join(usual, "word", "left") \
+    least = math.log(10 * suspects.count() + 1) / math.log((totals[0] + totals[1]) / totals[1])
+    telling = suspects.join(usual, "word", "left").where(F.col("groups") > least) \
         .where(F.col("texts") * totals[0] > F.coalesce("usual", F.lit(0)) * min_ratio * totals[1])
     share = F.lit(int(min(1.0, max_ordinary / totals[0]) * 1_000_000))
     frequent = _labelled_words(ordinary.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)) \
@@ -146,7 +151,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     model = ToxicityModel(toxic_words, common[-max(len(toxic_words), 1):], [])
     measured = rows.select("toxic", window_lengths(model, F.col("text")).alias("length"))
     seen = {(row["length"], row["toxic"]): row["count"] for row in measured.groupBy("length", "toxic").count().collect()}
-    prior = totals[1] / (totals[0] + totals[1])
+    prior = sum(n for (_, toxic), n in seen.items() if toxic) / sum(seen.values())
     best = 0.0
     for length in reversed(range(LENGTH_LIMIT + 1)):  # a shorter window is never less suspicious
         toxic, ordinary = seen.get((length, 1), 0), seen.get((length, 0), 0)

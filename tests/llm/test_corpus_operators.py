@@ -199,6 +199,15 @@ def test_toxicity_on_texts_not_learned_from(spark):
     assert {row[0] for row in table.select(toxicity.toxicity(nothing, F.col("text"))).collect()} == {0.0}
 
 
+def test_rare_insult_is_learned_at_any_size(spark):
+    """Made up for the test: an insult in 12 of 4,000 toxic texts; most of the others are copies of one text."""
+    rows = [(invented(i, 30) + " Gnarfel", 1) for i in range(12)]
+    rows += [(invented(i, 30), 1) for i in range(100, 1088)] + [(invented(50, 30), 1)] * 3000
+    rows += [(invented(i, 30), 0) for i in range(2000, 5000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "gnarfel" in model.toxic_words
+
+
 def test_languages_and_mixtures(spark):
     rows = [(i, invented(i, 40, "abcdef" if i % 2 else "uvwxyz"), "ab" if i % 2 else "uv") for i in range(200)]
     odd = [(900, None, None), (901, "123 !", "ab"), (902, invented(1, 60, "abcdef") + " " + invented(2, 40, "uvwxyz"), None)]
