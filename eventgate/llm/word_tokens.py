@@ -20,6 +20,9 @@ SEPARATOR = "¦"
 PIECES_PER_CALL = 256
 # Full stops and commas at the end of a word are tokens of their own, so they may be split off.
 WORD_END = re.compile(rb"(?<=[a-z])([.,]+)(?=[ \n])")
+# A capital before a combining mark (U+0300 to U+036F).  The tokenizer composes characters before it drops case, and some
+# small letters compose with a mark that their capital does not compose with.
+MARKED_CAPITAL = re.compile(rb"[A-Z](?=\xcc|\xcd[\x80-\xaf])")
 
 
 def read_word_tokenizer(path: str) -> bytes:
@@ -86,6 +89,11 @@ class WordEncoder:
         # Special strings count only as they are written, so texts that may hold one keep their case and punctuation.
         if any(token in folded for token in self.special):
             return data.split(b" ")
+        if b"\xcc" in data or b"\xcd" in data:
+            kept = bytearray(folded)
+            for capital in MARKED_CAPITAL.finditer(data):
+                kept[capital.start()] = data[capital.start()]
+            folded = bytes(kept)
         return WORD_END.sub(rb" \1", folded).split(b" ")
 
     def encode(self, texts: list[str]) -> list[list]:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventgate.llm import (byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, queries,
-                           suffix_dedup, token_counts, token_files, toxicity, vector_search)
+                           suffix_dedup, token_counts, token_files, toxicity, vector_search, word_tokens)
 from eventgate.llm.packed_blocks import pack, unpack
 from eventgate.llm.suffix_groups import suffix_array
 from eventgate.session import work_dir
@@ -178,6 +178,16 @@ def test_token_counts_and_files(spark, docs):
     assert token_files.read_token_files(spark, folder + "-empty").isEmpty()
 
 
+def test_capitals_with_combining_marks_keep_their_tokens():
+    """J, H, T, W and Y compose with these marks only as small letters; A and E do so in both cases."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    data = word_tokens.read_word_tokenizer(path)
+    encoder = word_tokens.WordEncoder(data, list)
+    texts = ["J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "A\u0301 E\u0300", "The J\u030cAN, H\u0331. Up"]
+    for text, pieces in zip(texts, encoder.encode(texts)):
+        assert sum(pieces, []) == word_tokens.load_tokenizer(data).encode(text, add_special_tokens=False).ids
+
+
 def test_packed_blocks_round_trip():
     rng = np.random.default_rng(0)
     wide = np.where(rng.random(3000) < 0.02, 2 ** 32 - 1, rng.integers(0, 300, 3000))
