@@ -31,10 +31,19 @@ SQL_STATEMENTS = {
     "grant|revoke": "on",
 }
 SQL_VERBS = "|".join(SQL_STATEMENTS)
-# Prose has sentences like "Select channels from the list", so a lower-case pair needs a sign that prose lacks: an
-# operator, a statement end, a name with an underscore, or nothing but one name after the second word.
+# Inside a sentence a lower-case pair needs a sign that prose lacks: an operator, a statement end, a name with an
+# underscore, or nothing but one name after the second word.  A text or line that starts with the pair needs none.
 SQL_SIGNS = r"[*;=`]|\w_\w|\w\(|^\W*\w+ \S+ \w+ \S+$"
-FENCE_LINE = r"(?m)^\s*([`~])\1\1"
+# Statements without such a pair, by what follows their first word at the start of a text or line.
+SQL_OPENINGS = {
+    "show": r"(?:create|full|all|tables?|views?|schemas|databases|catalogs|columns|functions|partitions|tblproperties)\b",
+    "desc|describe": r"(?:(?:table|schema|database|catalog|function|query|extended|formatted)\s+\S|[\w.\"]+\W*$)",
+    "call": r"[\w.\"]+\s*\(",
+    "values": r"\(?\s*(?:[-+]?[0-9]|'|null\b|true\b|false\b)",
+    "use": r"(?:(?:schema|database|catalog)\s+)?[\w.\"]+\W*$",
+    "set": r"(?:(?:session|local|global)\s+)?[\w.\"]+\s*(?:=|\bto\b)|(?:time zone|role)\b",
+}
+CODE_FENCE = r"([`~])\1\1"
 IMPORT_LINE = r"(?m)^\s*(?:from [\w.]+ import \S.*|import [\w.]+(?: as \w+)?(?:, ?[\w.]+)*;?)\s*$"
 
 # A number as a narrative may write it, alone between blanks: thousands commas, a fraction, a power of ten, a percent sign.
@@ -81,13 +90,15 @@ def _any_text(texts: Column, predicate) -> Column:
 
 
 def has_code(texts: Column) -> Column:
-    """True when any (normalised) text holds an SQL statement, an import line or a code fence.  SQL verbs in capitals
-    count by themselves."""
+    """True when any (normalised) text holds an SQL statement, an import line or a code fence.  Verbs of
+    ``SQL_STATEMENTS`` in capitals count by themselves."""
     pairs = "|".join(rf"\b(?:{verb})\b.*\b(?:{partner})\b" for verb, partner in SQL_STATEMENTS.items())
+    openings = "|".join([rf"(?:{verb})\b.*\b(?:{partner})\b" for verb, partner in SQL_STATEMENTS.items()]
+                        + [rf"(?:{verb})\b\s*{rest}" for verb, rest in SQL_OPENINGS.items()])
 
     def code(t):
-        return t.rlike(FENCE_LINE) | t.rlike(IMPORT_LINE) | t.rlike(rf"\b(?:{SQL_VERBS.upper()})\b") \
-            | (t.rlike(f"(?is){pairs}") & t.rlike(SQL_SIGNS))
+        return t.rlike(CODE_FENCE) | t.rlike(IMPORT_LINE) | t.rlike(rf"\b(?:{SQL_VERBS.upper()})\b") \
+            | t.rlike(rf"(?ims)^\W*(?:{openings})") | (t.rlike(f"(?is){pairs}") & t.rlike(SQL_SIGNS))
     return _any_text(texts, code)
 
 
