@@ -18,14 +18,22 @@ SPELLINGS = [
     ("and/or", "and or"),
     ("&", " and "),
 ]
-# A line that states a copyright, such as "Copyright (c) 2020 A. Writer. All rights reserved."
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! (?:holder|notice))|©|\(c\)).*$"
+# Words that open the text after a copyright statement on the same line.
+BODY_STARTS = (r"permission is hereby granted|permission to use,|redistribution and use in|everyone is permitted to copy|"
+               r"(?:licen[sc]ed|released|distributed) under|this (?:program|library|software|work|file|source code) |"
+               r"boost software license|spdx-license-identifier")
+# A statement such as "Copyright (c) 2020 A. Writer. All rights reserved.": a line that starts with it, or from its sign or
+# year on anywhere in a line.  It ends with the line or where the licence begins.
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:^[^\p{L}\p{N}\n©]*(?:copyright\b(?! (?:holder|owner|notice|licen[sc]e|law))|©|\(c\))"
+    r"|\bcopyright[ \t]*(?:©|\(c\)|(?=[0-9]{4}\b))|©|\(c\)(?=[ \t]*[0-9]{4}\b))"
+    rf".*?(?=\b(?:{BODY_STARTS})|$)")
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form: lower case, no copyright lines, one spelling, words with single blanks
+    """The lines of a text in canonical form: lower case, no copyright statements, one spelling, words with single blanks
     between them.  Empty lines are left out."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
     for variant, usual in SPELLINGS:
         text = F.replace(text, F.lit(variant), F.lit(usual))
     words = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -42,7 +50,7 @@ def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     ``known`` has the columns ``name`` and ``text``.  Two texts are the same if their canonical forms are; of
     several names for one text the first in order counts for ``licence``.  Null and empty texts, and texts of
-    copyright lines alone, match nothing, as do known texts of that kind.  Null ids and repeated rows are kept,
+    copyright statements alone, match nothing, as do known texts of that kind.  Null ids and repeated rows are kept,
     empty tables are allowed, and other columns of both tables are ignored.
     """
     digests = known.select("name", digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")) \

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventgate.llm import (byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, queries,
+from eventgate.llm import (byte_bpe, decontamination, known_licences, language_mixture, licence_scan, near_duplicates, queries,
                            suffix_dedup, token_counts, token_files, toxicity, vector_search, word_tokens)
 from eventgate.llm.packed_blocks import pack, unpack
 from eventgate.llm.suffix_groups import suffix_array
@@ -159,6 +159,15 @@ def test_licences_by_canonical_text(spark):
         (1, "A", ()): 1, (2, None, ("B",)): 2, (3, None, ()): 1, (4, None, ()): 1, (None, "B", ("B",)): 1, (5, None, ()): 1})
 
 
+def test_licences_without_line_breaks(spark):
+    flat = " ".join(known_licences.MIT.split())
+    texts = ["Copyright (c) 2020 A. Writer " + flat, "MIT License Copyright (c) 2020 A. Writer " + flat,
+             "MIT License\n\nCopyright 2020 A. Writer\n\n" + known_licences.MIT, "Copyright (c) 2020 A. Writer"]
+    known = spark.createDataFrame(known_licences.KNOWN_LICENCES, "name string, text string")
+    found = licence_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known)
+    assert {row["doc_id"]: row["licence"] for row in found.collect()} == {0: "MIT", 1: "MIT", 2: "MIT", 3: None}
+
+
 def test_token_counts_and_files(spark, docs):
     from tokenizers import Tokenizer
 
