@@ -44,17 +44,22 @@ def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
-def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  known_digests: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``licence`` (the known licence that its whole text is, or null) and
     ``notices`` (names of the known texts that stand in it as a line of their own, sorted).
 
-    ``known`` has the columns ``name`` and ``text``.  Two texts are the same if their canonical forms are; of
+    ``known`` has the columns ``name`` and ``text``; ``known_digests`` adds texts by ``name`` and ``digest`` of their
+    canonical form.  Two texts are the same if their canonical forms are; of
     several names for one text the first in order counts for ``licence``.  Null and empty texts, and texts of
     copyright statements alone, match nothing, as do known texts of that kind.  Null ids and repeated rows are kept,
     empty tables are allowed, and other columns of both tables are ignored.
     """
     digests = known.select("name", digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")) \
-        .where(F.col("digest") != digest(F.lit(""))).distinct()
+        .where(F.col("digest") != digest(F.lit("")))
+    if known_digests is not None:
+        digests = digests.union(known_digests.select("name", "digest"))
+    digests = digests.distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     key = F.xxhash64("text").alias("text_hash")
     lines = texts.select("id", key, canonical_lines(F.col("text")).alias("lines"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventgate.functions.frames import broadcast_if_small
 from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, suffix_dedup, token_counts, token_files, toxicity, vector_search
-from eventgate.llm.known_licences import KNOWN_LICENCES
+from eventgate.llm.known_licences import KNOWN_LICENCES, LICENCE_DIGESTS
 from eventgate.session import materialize, work_dir
 from eventgate.sources import table_path
 
@@ -121,9 +121,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are a known licence text or carry a licence notice."""
-    texts = [F.struct(F.lit(name).alias("name"), F.lit(text).alias("text")) for name, text in KNOWN_LICENCES]
-    known = spark.range(1).select(F.inline(F.array(*texts)))
-    return licence_scan.scan_licences(read(spark, folder, "documents"), known)
+    def table(rows: list[tuple[str, str]], column: str) -> DataFrame:
+        return spark.range(1).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("name"), F.lit(value).alias(column)) for name, value in rows])))
+
+    return licence_scan.scan_licences(read(spark, folder, "documents"), table(KNOWN_LICENCES, "text"),
+                                      known_digests=table(LICENCE_DIGESTS, "digest"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

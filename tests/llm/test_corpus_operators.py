@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -168,6 +169,20 @@ def test_licences_without_line_breaks(spark):
     assert {row["doc_id"]: row["licence"] for row in found.collect()} == {0: "MIT", 1: "MIT", 2: "MIT", 3: None}
 
 
+def test_entire_licences_are_known(spark, tmp_path):
+    """Texts as the system's packages ship them, and a BSD licence and an Apache header with invented owners."""
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0"}
+    texts = {name: (folder / file).read_text() for file, name in names.items() if (folder / file).exists()}
+    texts["BSD-3-Clause"] = "Copyright (c) 2020, A. Writer. " + " ".join(known_licences.BSD[-3][1].split())
+    rows = [(name, text) for name, text in texts.items()] + [("line", 'Licensed under the Apache License, Version 2.0 (the "License");\nx = 1')]
+    spark.createDataFrame(rows, "doc_id string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row["doc_id"]: row for row in queries.document_licences(spark, str(tmp_path)).collect()}
+    assert found.pop("line")["notices"] == ["Apache-2.0"]
+    assert {name: row["licence"] for name, row in found.items()} == {name: name for name in texts}
+
+
 def test_token_counts_and_files(spark, docs):
     from tokenizers import Tokenizer
 
