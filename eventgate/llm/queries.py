@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.functions.frames import broadcast_if_small
-from eventgate.llm import byte_bpe, decontamination, language_mixture, licence_scan, near_duplicates, suffix_dedup, token_counts, token_files, toxicity, vector_search
+from eventgate.llm import (byte_bpe, decontamination, language_mixture, lexical_search, licence_scan, near_duplicates,
+                           periodic_runs, piece_bpe, suffix_dedup, token_counts, token_files, toxicity, vector_search)
 from eventgate.llm.known_licences import KNOWN_LICENCES, LICENCE_DIGESTS
 from eventgate.session import materialize, work_dir
 from eventgate.sources import table_path
@@ -138,3 +139,32 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that stand more than once."""
     return suffix_dedup.remove_repeats(read(spark, folder, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by its terms."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document with a sentencepiece model and decodes the ids again: token count and digests of the ids
+    and the text."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = piece_bpe.encode_pieces(read(spark, folder, "documents"), model)
+    return piece_bpe.decode_pieces(encoded, model).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: how many there are, the longest one, and digests of all runs and of the text
+    without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
