@@ -158,6 +158,6 @@ def rank_documents(docs: DataFrame, items: DataFrame, top: int = 10, id_col: str
         ranked.append(score_block(held, rows, len(vocabulary.value), top).join(F.broadcast(names), "query").select("item", "id", "score"))
     found = reduce(DataFrame.unionByName, ranked).withColumn("part", F.pmod(F.hash("id"), F.lit(MERGE_PARTS)))
     for keys in (["item", "part"], ["item"]):
-        order = Window.partitionBy(*keys).orderBy(F.desc("score"), "id")
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("id"))
         found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return found.select(F.col("item").alias(item_id_col), "rank", F.col("id").alias(id_col), "score")
