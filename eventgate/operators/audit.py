@@ -7,12 +7,14 @@ checks are grouped by the run tag.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventgate import schemas
+from eventgate.functions import int_div
 from eventgate.functions.columns import strict_json_object
 from eventgate.functions.frames import broadcast_if_small, combine_rows
+from eventgate.operators.quality import DEFAULT_CONFIG
 
 # Verification runs tag their event ids as chk + 8 lower-case hex digits + '-' + suffix.
 RUN_TAG = r"(chk[0-9a-f]{8})-"
@@ -145,6 +147,39 @@ def audit_raw_ids(raw: DataFrame) -> DataFrame:
     return agg.withColumn("identical", F.col("distinct_payloads") == 1)
 
 
+def redelivery_gaps(raw: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms, bucket_ms: int = 60 * 60 * 1000) -> DataFrame:
+    """Per event id delivered more than once, the times between neighbouring copies, split into gaps below the dedup time
+    limit and gaps of that length or more.
+
+    Copies are lined up inside time buckets, so an id with a large part of all records is spread over many tasks.  The
+    gap from one bucket to the next is found between the buckets' last and first copies.
+    """
+    time = F.unix_micros("observed_at")
+    copies = raw.select(trace_id().alias("event_id"), time.alias("at"), int_div(time, 1000 * bucket_ms).alias("bucket")) \
+        .where("event_id is not null")
+    inside = Window.partitionBy("event_id", "bucket").orderBy("at")
+    gap, within = F.col("gap"), F.col("gap") < F.lit(1000 * ttl_ms)
+    kinds = {"within": within, "beyond": ~within}
+    per_bucket = copies.withColumn("gap", F.col("at") - F.lag("at").over(inside)).groupBy("event_id", "bucket").agg(
+        F.count("*").alias("copies"), F.min("at").alias("first"), F.max("at").alias("last"),
+        *[column for name, kind in kinds.items() for column in (
+            F.count_if(kind).alias(f"{name}_count"), F.min(F.when(kind, gap)).alias(f"{name}_min"),
+            F.max(F.when(kind, gap)).alias(f"{name}_max"))])
+    between = Window.partitionBy("event_id").orderBy("bucket")
+    joined = per_bucket.withColumn("gap", F.col("first") - F.lag("last").over(between))
+
+    def total(name, kind):
+        own = F.when(kind, gap)
+        return [F.sum(F.col(f"{name}_count") + F.coalesce(kind, F.lit(False)).cast("int"))
+                .alias(f"{name}_count"),
+                int_div(F.min(F.least(f"{name}_min", own)), 1000).alias(f"{name}_min_ms"),
+                int_div(F.max(F.greatest(f"{name}_max", own)), 1000).alias(f"{name}_max_ms")]
+
+    return joined.groupBy("event_id").agg(F.sum("copies").alias("copies"),
+                                          *[column for name, kind in kinds.items() for column in total(name, kind)]) \
+        .where("copies > 1")
+
+
 def audit_landed_ids(detail: DataFrame) -> DataFrame:
     """Per verification run found in the lake: included ids landed once each, excluded ids never."""
     parts = detail.select(F.regexp_extract("event_id", r"^(chk[0-9a-f]{8})-(.*)$", 1).alias("run_tag"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import schemas
-from eventgate.operators import audit, lake, metrics, quality, records, replay, route_profiles
+from eventgate.operators import (audit, lake, metrics, quality, records, replay, route_profiles, traffic,
+                                 user_journeys)
 from eventgate.plans.quality_job import run_quality_job
 from eventgate.session import work_dir
 from eventgate.sources import (read_consumer_positions, read_lake_events, read_metric_writes, read_raw_log,
@@ -137,6 +138,10 @@ def audit_raw_ids(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_raw_ids(_raw(spark, base))
 
 
+def redelivery_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return audit.redelivery_gaps(_raw(spark, base))
+
+
 def audit_landed_ids(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_landed_ids(_lake(spark, base))
 
@@ -224,9 +229,24 @@ def approx_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     return metrics.approx_unique_visitors(_lake(spark, base))
 
 
+def _clean(spark, base):
+    return _routed(spark, base).filter(F.col("route") == schemas.CLEAN)
+
+
 def hourly_pv_uv(spark: SparkSession, base: str) -> DataFrame:
-    routed = _routed(spark, base)
-    return metrics.hourly_pv_uv(routed.filter(F.col("route") == schemas.CLEAN))
+    return metrics.hourly_pv_uv(_clean(spark, base))
+
+
+def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.traffic_anomalies(_clean(spark, base))
+
+
+def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return user_journeys.conversion_funnel(_clean(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return user_journeys.user_retention(_clean(spark, base))
 
 
 # ----------------------------------------------------------------------------- lake
