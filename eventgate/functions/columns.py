@@ -88,14 +88,27 @@ def share_tenths(part: Column, total: Column) -> Column:
     return F.when(t > 0, int_div(F.lit(2000) * p + t, F.lit(2) * t).cast("double") / 10.0)
 
 
-def strict_json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+def parsed_pair(text: Column) -> Column:
+    """The text as the first of two array elements, for :func:`only_object`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+
+def only_object(pair: Column) -> Column:
+    """The parsed text as a variant if it is exactly one JSON object, else null.
 
     The parser stops at the end of the first value.  As the first of two array elements, a value with anything behind it
     no longer fits.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     alone = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) \
         & (F.try_variant_get(pair, "$[1]", "string") == "end")
     value = F.try_variant_get(pair, "$[0]", "variant")
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT<"), value)
+
+
+def json_field_text(payload: Column, parsed: Column, name: str) -> Column:
+    """A scalar field of a parsed object as text; numbers as the payload writes them (``1.50``, ``1e5``)."""
+    text = F.try_variant_get(parsed, f"$.{name}", "string")
+    written = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == text.try_cast("double"))
+    is_number = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)

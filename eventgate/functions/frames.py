@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventgate.functions.columns import only_object, parsed_pair
+
 # Largest side table, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -25,3 +27,19 @@ def combine_rows(*single_rows: DataFrame) -> DataFrame:
     for other in single_rows[1:]:
         merged = merged.unionByName(other, allowMissingColumns=True)
     return merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+
+
+def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds or replaces columns that later steps may name often but that are computed once a row.
+
+    The optimizer copies the expression of a plain column into every place that names it, filters below it included.
+    It copies nothing across a generator, so the columns come out of one that gives one row for each row.
+    """
+    fields = [part for name, column in columns.items() for part in (F.lit(name), column)]
+    return df.select(*[name for name in df.columns if name not in columns], F.inline_outer(F.array(F.named_struct(*fields))))
+
+
+def with_json_object(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds the column ``text`` as a variant where it is exactly one JSON object, else null; each text is parsed once."""
+    parsed = compute_once(df, {"__pair": parsed_pair(F.col(text))})
+    return compute_once(parsed, {name: only_object(F.col("__pair"))}).drop("__pair")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import int_div
-from eventgate.functions.columns import strict_json_object
-from eventgate.functions.frames import broadcast_if_small, combine_rows
+from eventgate.functions.frames import broadcast_if_small, combine_rows, compute_once, with_json_object
 from eventgate.operators.quality import DEFAULT_CONFIG
 
 # Verification runs tag their event ids as chk + 8 lower-case hex digits + '-' + suffix.
@@ -70,22 +69,16 @@ SELECT partition, "offset" FROM raw_log, tag WHERE contains(value, tag.t)
 """
 
 
-def trace_id() -> Column:
-    """Event id of any record, even broken JSON: top-level event_id, else event.event_id, else the first
+def trace_event_id(raw: DataFrame) -> DataFrame:
+    """Adds the event id of any record, even broken JSON: top-level event_id, else event.event_id, else the first
     "event_id" : "..." text in the payload; only strings count, and empty results are null."""
-    parsed = strict_json_object(F.col("value"))
-
     def string_at(path: str) -> Column:
-        found = F.try_variant_get(parsed, path, "variant")
+        found = F.try_variant_get(F.col("__json"), path, "variant")
         return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
-    top, nested = string_at("$.event_id"), string_at("$.event.event_id")
     scanned = F.regexp_extract(F.col("value"), r'"event_id"\s*:\s*"([^"]*)"', 1)
-    return F.coalesce(F.nullif(top, F.lit("")), F.nullif(nested, F.lit("")), F.nullif(scanned, F.lit("")))
-
-
-def trace_event_id(raw: DataFrame) -> DataFrame:
-    return raw.select("partition", "offset", trace_id().alias("event_id"))
+    found = [F.nullif(text, F.lit("")) for text in (string_at("$.event_id"), string_at("$.event.event_id"), scanned)]
+    return compute_once(with_json_object(raw, "value", "__json"), {"event_id": F.coalesce(*found)}).drop("__json")
 
 
 def filter_run(raw: DataFrame, tag: str) -> DataFrame:
@@ -127,7 +120,7 @@ def reason_counts(dlq: DataFrame, expected=schemas.REASON_CODES) -> DataFrame:
 def route_lineage(raw: DataFrame, routes: DataFrame) -> DataFrame:
     """Per traced event id: records per route, distinct dead-letter reasons, clean exactly once, and late
     nowhere else.  Records without an id form one row with a null id."""
-    ids = trace_event_id(raw)
+    ids = trace_event_id(raw).select("partition", "offset", "event_id")
     joined = ids.join(routes.select("partition", "offset", "route", "reason_code"), ["partition", "offset"])
     agg = joined.groupBy("event_id").agg(
         F.count_if(F.col("route") == schemas.CLEAN).cast("long").alias("clean_count"),
@@ -141,7 +134,7 @@ def route_lineage(raw: DataFrame, routes: DataFrame) -> DataFrame:
 
 def audit_raw_ids(raw: DataFrame) -> DataFrame:
     """Per traced id: copies delivered and distinct payloads (byte for byte)."""
-    ids = raw.select(trace_id().alias("event_id"), "value")
+    ids = trace_event_id(raw)
     agg = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"),
                                       F.count_distinct(F.encode(F.col("value"), "UTF-8")).alias("distinct_payloads"))
     return agg.withColumn("identical", F.col("distinct_payloads") == 1)
@@ -155,8 +148,8 @@ def redelivery_gaps(raw: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms, b
     gap from one bucket to the next is found between the buckets' last and first copies.
     """
     time = F.unix_micros("observed_at")
-    copies = raw.select(trace_id().alias("event_id"), time.alias("at"), int_div(time, 1000 * bucket_ms).alias("bucket")) \
-        .where("event_id is not null")
+    copies = trace_event_id(raw).where("event_id is not null").select(
+        "event_id", time.alias("at"), int_div(time, 1000 * bucket_ms).alias("bucket"))
     inside = Window.partitionBy("event_id", "bucket").orderBy("at")
     gap, within = F.col("gap"), F.col("gap") < F.lit(1000 * ttl_ms)
     kinds = {"within": within, "beyond": ~within}

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
-from eventgate.functions.columns import strict_json_object
-from eventgate.functions.frames import broadcast_if_small
+from eventgate.functions.columns import json_field_text
+from eventgate.functions.frames import broadcast_if_small, compute_once, with_json_object
 from eventgate.session import apply_semantics, materialize
 
 FIELDS = schemas.EVENT_FIELDS
@@ -65,7 +65,7 @@ def _no_container_fields(parsed: Column) -> Column:
     return ~bad
 
 
-def parse_events(raw: DataFrame, gate: bool = True) -> DataFrame:
+def parse_events(raw: DataFrame) -> DataFrame:
     """Decode each payload into the eight event fields as text plus ``parse_ok``.
 
     ``parse_ok`` is false for anything but one strict JSON object whose eight fields are scalars or
@@ -73,20 +73,13 @@ def parse_events(raw: DataFrame, gate: bool = True) -> DataFrame:
     holds an object or array); then all eight fields are null.  Repeated keys keep the last value,
     keys are case-sensitive, unknown keys are ignored, numbers and booleans become their JSON text.
     All other input columns are kept.
-
-    The payload is parsed once into a variant column; ``parse_ok`` refers to it once, so a filter on it
-    that the optimizer moves below this projection re-parses at most once.  With ``gate=False`` the
-    fields of rejected payloads are left ungated (callers that test ``parse_ok`` first use this to keep
-    the plan small).
     """
     apply_semantics(raw.sparkSession)
-    staged = raw.withColumn("__json", strict_json_object(F.col("value")))
+    staged = with_json_object(raw, "value", "__json")
     ok = F.col("value").rlike(_OBJECT_START) & _no_container_fields(F.col("__json"))
-    staged = staged.withColumn("parse_ok", F.coalesce(ok, F.lit(False)))
-    texts = {f: F.try_variant_get(F.col("__json"), f"$.{f}", "string") for f in FIELDS}
-    if gate:
-        texts = {f: F.when(F.col("parse_ok"), t) for f, t in texts.items()}
-    return staged.withColumns(texts).drop("__json")
+    staged = compute_once(staged, {"parse_ok": F.coalesce(ok, F.lit(False))})
+    texts = {f: F.when(F.col("parse_ok"), json_field_text(F.col("value"), F.col("__json"), f)) for f in FIELDS}
+    return compute_once(staged, texts).drop("__json")
 
 
 # --------------------------------------------------------------------------- single checks
@@ -124,13 +117,12 @@ def check_event_type(parsed: DataFrame, allowed=schemas.ALLOWED_EVENT_TYPES) ->
 
 
 def check_event_time(parsed: DataFrame) -> DataFrame:
-    ts = strict_instant(F.col("event_time"))
-    return parsed.filter("parse_ok").select(*KEY, ts.alias("event_ts")).select(
-        *KEY, F.col("event_ts").isNull().alias("failed"), "event_ts")
+    timed = compute_once(parsed.filter("parse_ok"), {"event_ts": strict_instant(F.col("event_time"))})
+    return timed.select(*KEY, F.col("event_ts").isNull().alias("failed"), "event_ts")
 
 
 def check_future(parsed: DataFrame, slack_ms: int = DEFAULT_CONFIG.future_slack_ms) -> DataFrame:
-    timed = parsed.filter("parse_ok").withColumn("event_ts", strict_instant(F.col("event_time")))
+    timed = compute_once(parsed.filter("parse_ok"), {"event_ts": strict_instant(F.col("event_time"))})
     timed = timed.filter(F.col("event_ts").isNotNull())
     delta_us = F.unix_micros("event_ts") - F.unix_micros("observed_at")
     return timed.select(*KEY, (delta_us > F.lit(slack_ms * 1000)).alias("failed"),
@@ -140,6 +132,16 @@ def check_future(parsed: DataFrame, slack_ms: int = DEFAULT_CONFIG.future_slack_
 # --------------------------------------------------------------------------- validation
 
 
+def first_failure(instant: Column, config: QualityConfig = DEFAULT_CONFIG) -> Column:
+    """The first reason why the eight fields of a row are no valid event, else null; ``instant`` is the parsed time."""
+    chain = F.when(F.lit(False), F.lit(""))
+    for f in FIELDS:
+        chain = chain.when(is_blank(F.col(f)), F.lit(schemas.MISSING_REQUIRED_FIELD))
+        chain = chain.when(utf16_length(F.col(f)) > config.max_length, F.lit(schemas.FIELD_TOO_LONG))
+    return chain.when(bad_event_type(config.allowed_types), F.lit(schemas.INVALID_EVENT_TYPE)) \
+        .when(instant.isNull(), F.lit(schemas.INVALID_EVENT_TIME))
+
+
 def validate_events(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every raw record with its first failure reason (null when valid) and, for valid ones, ``event_ts``.
 
@@ -147,21 +149,12 @@ def validate_events(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> D
     FIELD_TOO_LONG (so a long event_id beats a blank user_id); then INVALID_EVENT_TYPE,
     INVALID_EVENT_TIME and FUTURE_EVENT_TIME.  Keeps the raw columns and the parsed fields.
     """
-    parsed = parse_events(raw, gate=False)
-    ts = strict_instant(F.col("event_time"))
-    parsed = parsed.withColumn("__ts", F.when(F.col("parse_ok"), ts))
-    chain = F.when(~F.col("parse_ok"), F.lit(schemas.MALFORMED_JSON))
-    for f in FIELDS:
-        chain = chain.when(is_blank(F.col(f)), F.lit(schemas.MISSING_REQUIRED_FIELD))
-        chain = chain.when(utf16_length(F.col(f)) > config.max_length, F.lit(schemas.FIELD_TOO_LONG))
-    chain = chain.when(bad_event_type(config.allowed_types), F.lit(schemas.INVALID_EVENT_TYPE))
-    chain = chain.when(F.col("__ts").isNull(), F.lit(schemas.INVALID_EVENT_TIME))
-    future = (F.unix_micros("__ts") - F.unix_micros("observed_at")) > F.lit(config.future_slack_ms * 1000)
-    chain = chain.when(future, F.lit(schemas.FUTURE_EVENT_TIME))
-    out = parsed.withColumn("reason_code", chain)
-    out = out.withColumns({"event_ts": F.when(F.col("reason_code").isNull(), F.col("__ts")),
-                           **{f: F.when(F.col("parse_ok"), F.col(f)) for f in FIELDS}})
-    return out.drop("__ts")
+    parsed = compute_once(parse_events(raw), {"event_ts": strict_instant(F.col("event_time"))})
+    future = (F.unix_micros("event_ts") - F.unix_micros("observed_at")) > F.lit(config.future_slack_ms * 1000)
+    reason = F.when(~F.col("parse_ok"), F.lit(schemas.MALFORMED_JSON)).otherwise(
+        F.coalesce(first_failure(F.col("event_ts"), config), F.when(future, F.lit(schemas.FUTURE_EVENT_TIME))))
+    checked = compute_once(parsed, {"reason_code": reason})
+    return checked.withColumn("event_ts", F.when(F.col("reason_code").isNull(), F.col("event_ts")))
 
 
 # --------------------------------------------------------------------------- watermark and lateness

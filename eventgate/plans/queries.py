@@ -66,7 +66,7 @@ def encode_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trace_event_id(spark: SparkSession, base: str) -> DataFrame:
-    return audit.trace_event_id(_raw(spark, base))
+    return audit.trace_event_id(_raw(spark, base)).select(*KEY, "event_id")
 
 
 # ----------------------------------------------------------------------------- routing

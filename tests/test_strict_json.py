@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 
 from eventgate import schemas
-from eventgate.functions.columns import strict_json_object
-from eventgate.operators import audit, quality
+from eventgate.functions.frames import with_json_object
+from eventgate.operators import audit, quality, records
 from eventgate.streaming import pv_uv
 
 
@@ -24,7 +24,7 @@ REFUSED = ['{"a":1} Hope this helps!', '{"a":1}\n```', '{"a":1}{"a":2}', '{"a":1
 
 def test_only_whole_objects_pass(spark):
     frame = raw(spark, [*REFUSED, ' {"a": 1}\n', "{}"])
-    passed = frame.where(strict_json_object(frame["value"]).isNotNull())
+    passed = with_json_object(frame, "value", "parsed").where("parsed is not null")
     assert {row.offset for row in passed.collect()} == {len(REFUSED), len(REFUSED) + 1}
     assert {row.offset for row in quality.parse_events(frame).where("parse_ok").collect()} == \
         {len(REFUSED), len(REFUSED) + 1}
@@ -43,3 +43,20 @@ def test_run_counts_payloads_cut_after_the_tag(spark):
     frame = raw(spark, ['{"event_id":"chk0000000a-late"}', '{"event_id":"chk0000000a', '{"event_id":"chk0000000b'])
     routes = quality.quality_routes(frame)
     assert [(row.run_tag, row.raw_count) for row in audit.verify_runs(frame, routes).collect()] == [("chk0000000a", 2)]
+
+
+def test_numbers_keep_their_text(spark):
+    values = ['{"event_id":1.50,"user_id":1e5,"product_id":-0,"event_type":true,"channel":12345678901234567890123,"page_id":7}',
+              '{"event_id":"1.50","x":{"user_id":2.50},"user_id": 3.50 ,"product_id":1,"product_id":1.0}']
+    found = [tuple(row)[-8:] for row in quality.parse_events(raw(spark, values)).orderBy("offset").collect()]
+    assert found == [("1.50", "1e5", "-0", "true", None, "12345678901234567890123", None, "7"),
+                     ("1.50", "3.50", "1.0", None, None, None, None, None)]
+
+
+def test_payloads_are_parsed_once(spark):
+    frame = raw(spark, ["{}"])
+    plans = [quality.validate_events(frame).where("reason_code is null"), records.encode_events(quality.validate_events(frame)),
+             quality.check_future(quality.parse_events(frame)), audit.audit_raw_ids(frame), audit.redelivery_gaps(frame)]
+    for plan in plans:
+        optimized = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.lower().count("parsejson") == 1
