@@ -53,3 +53,18 @@ def late_records(routed: DataFrame) -> DataFrame:
     late = routed.filter(F.col("route") == schemas.LATE)
     return late.select("partition", "offset", F.struct(*[F.col(f) for f in FIELDS]).alias("event"),
                        "watermark", "lateness_ms", iso_utc(F.col("observed_at")).alias("observed_at"))
+
+
+def topic_records(routed: DataFrame, topics: dict[str, str], job_version: str = "v1") -> DataFrame:
+    """Keyless broker records of the three outputs: the record each comes from, its ``topic`` and one JSON object as
+    ``value``.  ``topics`` names the topic of each route."""
+    def to_topic(rows: DataFrame, route: str, value: Column) -> DataFrame:
+        return rows.select("partition", "offset", F.lit(topics[route]).alias("topic"), value.alias("value"))
+
+    def json(*fields: str) -> Column:
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+    dead = json("reason_code", "reason_message", "raw_payload", "observed_at", "job_version")
+    return to_topic(clean_records(routed), schemas.CLEAN, F.col("value")) \
+        .unionByName(to_topic(dead_letters(routed, job_version), schemas.DLQ, dead)) \
+        .unionByName(to_topic(late_records(routed), schemas.LATE, json("event", "watermark", "lateness_ms", "observed_at")))

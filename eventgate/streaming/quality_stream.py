@@ -4,7 +4,7 @@
 :mod:`eventgate.operators.quality` on each batch, seeded with three state tables from earlier batches:
 
 * ``watermark``: per log partition, the greatest valid event time and the latest arrival time;
-* ``dedup``: per event id, its last accepted arrival while it can still block a repeat;
+* ``dedup``: the accepted arrivals of each batch, read back while they can still block a repeat;
 * ``held``: on-time records whose dedup decision is not final yet.
 
 Log partitions are read at their own pace, so a record read later (of another partition) may have
@@ -21,13 +21,16 @@ A replayed batch reads the state committed before it and overwrites its own fold
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from eventgate import schemas
+from eventgate.functions.frames import broadcast_if_small
 from eventgate.operators.quality import (DEFAULT_CONFIG, QualityConfig, quality_counters, split_routes,
                                          stamp_records)
 from eventgate.operators.records import clean_records, dead_letters, late_records
@@ -35,7 +38,9 @@ from eventgate.session import apply_semantics
 from eventgate.streaming.state import VersionedStore, list_versions
 
 WATERMARK_STATE = StructType([StructField("partition", IntegerType()), StructField("max_event_ms", LongType()),
-                              StructField("last_observed", TimestampType())])
+                              StructField("last_observed", TimestampType()), StructField("last_read", DoubleType())])
+# Batches whose accepted arrivals still matter, with their latest one.
+DEDUP_SPANS = StructType([StructField("version", LongType()), StructField("newest", TimestampType())])
 DEDUP_STATE = StructType([StructField("event_id", StringType()), StructField("accepted_at", TimestampType()),
                           StructField("partition", IntegerType()), StructField("offset", LongType())])
 # Holds every on-time record when used as the cut: no arrival precedes it.
@@ -57,8 +62,14 @@ class StreamingQualityJob:
 
     def __init__(self, spark: SparkSession, root: str, config: QualityConfig = DEFAULT_CONFIG,
                  publish_metrics: bool = False, lake_table: str | None = None, partitions=None,
-                 idle_ms: int | None = None):
+                 idle_ms: int | None = None, silent_s: float | None = None, clock: Callable[[], float] = time.time,
+                 publish: Callable[[DataFrame, int], None] | None = None):
         self.spark = spark
+        # A partition that has delivered nothing for so many seconds of processing holds back no other.
+        self.silent_s = silent_s
+        self.clock = clock
+        # Called with the routed records and the number of every batch before it is committed.
+        self.publish = publish
         # A partition this far behind the newest arrival counts as silent and holds back no other.  Only for logs
         # whose partitions are delivered together; None waits for every partition.
         self.idle_ms = idle_ms
@@ -72,37 +83,40 @@ class StreamingQualityJob:
 
     # -- state ------------------------------------------------------------------------------
     def previous_state(self, batch_id: int):
+        """The last committed batch before this one, and the watermark and held records that it left."""
         prev = self.store.last_committed(below=batch_id)
-        wm = self.store.read_version("state_watermark", prev, WATERMARK_STATE)
-        dd = self.store.read_version("state_dedup", prev, DEDUP_STATE)
-        held = self.store.read_version("state_held", prev, HELD_STATE)
-        return prev, wm, dd, held
+        return (prev, self.store.read_version("state_watermark", prev, WATERMARK_STATE),
+                self.store.read_version("state_held", prev, HELD_STATE))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: route what is final, hold what a later record may still precede."""
         apply_semantics(batch.sparkSession)
-        prev, wm, dd, held = self.previous_state(batch_id)
+        now = self.clock()
+        prev, wm, held = self.previous_state(batch_id)
         stamped = stamp_records(batch, self.config, watermark_carry=wm)
 
-        # Watermark state: greatest valid event time and latest arrival per log partition.
+        # Watermark state: greatest valid event time, latest arrival and last delivery per log partition.
+        last = {"max_event_ms": F.max("max_event_ms"), "last_observed": F.max("last_observed"), "last_read": F.max("last_read")}
         seen = stamped.groupBy("partition").agg(F.max("event_ms").alias("max_event_ms"),
-                                                F.max("observed_at").alias("last_observed"))
+                                                F.max("observed_at").alias("last_observed")) \
+            .withColumn("last_read", F.lit(now))
+        if wm is None and self.partitions:
+            # Partitions that have not delivered yet are waited for from now on.
+            wm = self.spark.createDataFrame([(p, None, None, now) for p in self.partitions], WATERMARK_STATE)
         if wm is not None:
-            seen = seen.unionByName(wm).groupBy("partition").agg(F.max("max_event_ms").alias("max_event_ms"),
-                                                                F.max("last_observed").alias("last_observed"))
-        new_wm = self.store.write("state_watermark", batch_id, seen)
+            seen = seen.unionByName(wm).groupBy("partition").agg(*[value.alias(name) for name, value in last.items()])
+        read = self.store.write("state_watermark", batch_id, seen).collect()  # one row a log partition
         # Later records of a partition arrive no earlier than its latest arrival, so every record that
         # arrived before the earliest of those latest arrivals has its final dedup decision.
-        horizon, newest = new_wm.agg(F.min("last_observed"), F.max("last_observed")).first()
-        hold_from = horizon
-        if self.partitions is not None:
-            seen_partitions = {r.partition for r in new_wm.select("partition").collect()}
-            if not self.partitions <= seen_partitions:
-                hold_from = EARLIEST
-        if self.idle_ms is not None and newest is not None:
+        arrivals = [row["last_observed"] or EARLIEST for row in read]
+        newest = max(arrivals, default=EARLIEST)
+        heard = [arrival for row, arrival in zip(read, arrivals)
+                 if self.silent_s is None or row["last_read"] > now - self.silent_s]
+        # When all partitions are silent, nothing precedes what has arrived.
+        hold_from = min(heard, default=newest + dt.timedelta(microseconds=1))
+        if self.idle_ms is not None and newest > EARLIEST:
             hold_from = max(hold_from, newest - dt.timedelta(milliseconds=self.idle_ms))
-            horizon = max(horizon, hold_from)
-        self._route_and_commit(stamped, batch_id, prev, dd, held, hold_from=hold_from, horizon=horizon)
+        self._route_and_commit(stamped, batch_id, prev, held, hold_from=hold_from, horizon=hold_from)
 
     def finish(self) -> None:
         """Decides every held record, once the log is complete, as one more committed batch."""
@@ -110,37 +124,53 @@ class StreamingQualityJob:
         if last is None:
             return
         batch_id = last + 1
-        prev, wm, dd, held = self.previous_state(batch_id)
-        if held is None:
-            held = self.spark.createDataFrame([], HELD_STATE)
+        prev, wm, held = self.previous_state(batch_id)
         self.store.write("state_watermark", batch_id, wm)
         horizon = wm.agg(F.min("last_observed")).first()[0]
         empty = held.limit(0).withColumn("late", F.lit(False))
-        self._route_and_commit(empty, batch_id, prev, dd, held, hold_from=None, horizon=horizon)
-
-    def _route_and_commit(self, stamped: DataFrame, batch_id: int, prev, dd, held, hold_from, horizon) -> None:
-        routed, still_held = split_routes(stamped, self.config, dd, held, hold_from)
+        self._route_and_commit(empty, batch_id, prev, held, hold_from=None, horizon=horizon or EARLIEST)
+
+    def _spans(self, version: int | None) -> list:
+        """Batches with accepted arrivals that may still block a repeat (one row a batch within the time limit)."""
+        return [] if version is None else self.store.read_version("state_dedup_spans", version, DEDUP_SPANS).collect()
+
+    def _accepted(self, spans: list) -> DataFrame | None:
+        """Last accepted arrival of each id in the given batches."""
+        if not spans:
+            return None
+        stored = self.spark.read.schema(DEDUP_STATE).parquet(*[self.store.path("state_dedup", row["version"]) for row in spans])
+        last = F.max(F.struct("accepted_at", "partition", "offset"))
+        return stored.groupBy("event_id").agg(last.alias("s")).select("event_id", "s.accepted_at", "s.partition", "s.offset")
+
+    def _route_and_commit(self, stamped: DataFrame, batch_id: int, prev, held, hold_from, horizon) -> None:
+        spans = self._spans(prev)
+        accepted = self._accepted(spans)
+        if accepted is not None:
+            # Only ids of this batch can repeat in it, so only their state is shuffled with its records.
+            ids = stamped.where("reason_code is null").select("event_id")
+            ids = broadcast_if_small(ids if held is None else ids.unionByName(held.select("event_id")))
+            accepted = accepted.join(ids, "event_id", "left_semi")
+        routed, still_held = split_routes(stamped, self.config, accepted, held, hold_from)
         stored = self.store.write("routed", batch_id, routed)
         self.store.write("clean", batch_id, clean_records(stored))
         self.store.write("dlq", batch_id, dead_letters(stored, self.config.job_version))
         self.store.write("late", batch_id, late_records(stored))
         self.store.write("counters", batch_id, quality_counters(stored))
+        if self.publish:
+            self.publish(stored, batch_id)
         if still_held is None:
             still_held = self.spark.createDataFrame([], HELD_STATE)
         self.store.write("state_held", batch_id, still_held)
 
-        # Dedup state: last accepted arrival per id, dropped once it can no longer block a repeat.
-        accepted = stored.filter(F.col("route") == schemas.CLEAN).select(
-            "event_id", F.col("observed_at").alias("accepted_at"), "partition", "offset")
-        if dd is not None:
-            accepted = accepted.unionByName(dd)
-        order = F.struct("accepted_at", "partition", "offset")
-        last = accepted.groupBy("event_id").agg(F.max(order).alias("s")).select(
-            "event_id", "s.accepted_at", "s.partition", "s.offset")
-        if horizon is not None:
-            cutoff = F.unix_micros(F.lit(horizon).cast("timestamp")) - F.lit(self.config.dedup_ttl_ms * 1000)
-            last = last.filter(F.unix_micros("accepted_at") > cutoff)
-        self.store.write("state_dedup", batch_id, last)
+        # A batch adds its own accepted arrivals; those of earlier batches stay where they are until the time limit is over.
+        added = self.store.write("state_dedup", batch_id, stored.filter(F.col("route") == schemas.CLEAN).select(
+            "event_id", F.col("observed_at").alias("accepted_at"), "partition", "offset"))
+        newest = added.agg(F.max("accepted_at")).first()[0]
+        live = [(row["version"], row["newest"]) for row in spans] + [(batch_id, newest)] * (newest is not None)
+        if horizon > EARLIEST:
+            cutoff = horizon - dt.timedelta(milliseconds=self.config.dedup_ttl_ms)
+            live = [(version, last) for version, last in live if last > cutoff]
+        self.store.write("state_dedup_spans", batch_id, self.spark.createDataFrame(live, DEDUP_SPANS))
 
         if self.publish_metrics:
             self._publish_metrics(stored, batch_id, prev)
@@ -179,12 +209,6 @@ class StreamingQualityJob:
             return self.spark.createDataFrame([], schemas.METRICS_SCHEMA)
         return self.store.read_version("metrics", last, schemas.METRICS_SCHEMA)
 
-    def dedup_state(self) -> DataFrame:
-        last = self.store.last_committed()
-        if last is None:
-            return self.spark.createDataFrame([], DEDUP_STATE)
-        return self.store.read_version("state_dedup", last, DEDUP_STATE)
-
 
 def append_to_lake(spark: SparkSession, table: str, clean: DataFrame, segment: str) -> None:
     """Appends clean events to the lake table as one segment; re-running a segment replaces it."""
