@@ -28,7 +28,8 @@ _LENIENT_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.
 
 def is_blank(col: Column) -> Column:
     """True for null, empty or white-space-only text (Java white-space set)."""
-    return col.isNull() | col.rlike(_BLANK)
+    # Most texts start with a printable ASCII character, which decides without the pattern.
+    return col.isNull() | (~F.ascii(col).between(33, 126) & col.rlike(_BLANK))
 
 
 def int_div(num: Column, den: Column | int) -> Column:
@@ -93,22 +94,20 @@ def parsed_pair(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
 
 
-def only_object(pair: Column) -> Column:
+def only_object(text: Column, pair: Column) -> Column:
     """The parsed text as a variant if it is exactly one JSON object, else null.
 
     The parser stops at the end of the first value.  As the first of two array elements, a value with anything behind it
     no longer fits.
     """
-    alone = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) \
-        & (F.try_variant_get(pair, "$[1]", "string") == "end")
-    value = F.try_variant_get(pair, "$[0]", "variant")
-    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT<"), value)
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def json_field_text(payload: Column, parsed: Column, name: str) -> Column:
-    """A scalar field of a parsed object as text; numbers as the payload writes them (``1.50``, ``1e5``)."""
-    text = F.try_variant_get(parsed, f"$.{name}", "string")
+def number_as_written(payload: Column, parsed: Column, name: str, text: Column) -> Column:
+    """``text``, the field of a parsed object as text; a number as the payload writes it (``1.50``, ``1e5``)."""
     written = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(written, lambda number: number.try_cast("double") == text.try_cast("double"))
-    is_number = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.when(is_number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return F.when(text.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (kind != "STRING"),
+                  F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)

@@ -42,4 +42,4 @@ def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def with_json_object(df: DataFrame, text: str, name: str) -> DataFrame:
     """Adds the column ``text`` as a variant where it is exactly one JSON object, else null; each text is parsed once."""
     parsed = compute_once(df, {"__pair": parsed_pair(F.col(text))})
-    return compute_once(parsed, {name: only_object(F.col("__pair"))}).drop("__pair")
+    return compute_once(parsed, {name: only_object(F.col(text), F.col("__pair"))}).drop("__pair")

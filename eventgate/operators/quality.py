@@ -12,13 +12,14 @@ All steps are DataFrame transformations on built-in expressions.  The only shuff
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
-from eventgate.functions.columns import json_field_text
+from eventgate.functions.columns import number_as_written
 from eventgate.functions.frames import broadcast_if_small, compute_once, with_json_object
 from eventgate.session import apply_semantics, materialize
 
@@ -53,16 +54,10 @@ DEFAULT_CONFIG = QualityConfig()
 # --------------------------------------------------------------------------- parsing
 
 
-_OBJECT_START = r"^[ \t\r\n]*\{"
-
-
-def _no_container_fields(parsed: Column) -> Column:
-    """True when none of the eight fields holds an object or array (one pass over the object's entries)."""
-    entries = F.map_entries(F.try_variant_get(parsed, "$", "map<string,variant>"))
-    wanted = F.array(*[F.lit(f) for f in FIELDS])
-    bad = F.exists(entries, lambda e: F.array_contains(wanted, e["key"])
-                   & F.schema_of_variant(e["value"]).rlike("^(OBJECT|ARRAY)"))
-    return ~bad
+def _is_container(parsed: Column, field: str) -> Column:
+    """True when a field of a parsed object holds an object or array; ``field`` also names the column with its text."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    return F.coalesce(F.substring(field, 1, 1).isin("{", "[") & (kind != "STRING"), F.lit(False))
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
@@ -76,9 +71,11 @@ def parse_events(raw: DataFrame) -> DataFrame:
     """
     apply_semantics(raw.sparkSession)
     staged = with_json_object(raw, "value", "__json")
-    ok = F.col("value").rlike(_OBJECT_START) & _no_container_fields(F.col("__json"))
-    staged = compute_once(staged, {"parse_ok": F.coalesce(ok, F.lit(False))})
-    texts = {f: F.when(F.col("parse_ok"), json_field_text(F.col("value"), F.col("__json"), f)) for f in FIELDS}
+    value, parsed = F.col("value"), F.col("__json")
+    staged = compute_once(staged, {f: F.try_variant_get(parsed, f"$.{f}", "string") for f in FIELDS})
+    ok = parsed.isNotNull() & ~reduce(Column.__or__, [_is_container(parsed, f) for f in FIELDS])
+    staged = compute_once(staged, {"parse_ok": ok})
+    texts = {f: F.when(F.col("parse_ok"), number_as_written(value, parsed, f, F.col(f))) for f in FIELDS}
     return compute_once(staged, texts).drop("__json")
 
 
