@@ -20,29 +20,33 @@ from pyspark.sql.types import ArrayType, BooleanType, DecimalType, StringType, S
 # Exact decimal type that number tokens and evidence values are compared in.
 NUMBER_TYPE = DecimalType(38, 18)
 
-# An SQL statement pairs a verb with one of the words that must follow it.
-SQL_STATEMENTS = {
-    "select": "from",
-    "insert": "into",
-    "merge": "into",
-    "delete": "from",
-    "update": "set",
-    "create|alter|drop|truncate": "table|view|schema|database",
-    "grant|revoke": "on",
-}
-SQL_VERBS = "|".join(SQL_STATEMENTS)
-# Inside a sentence a lower-case pair needs a sign that prose lacks: an operator, a statement end, a name with an
-# underscore, or nothing but one name after the second word.  A text or line that starts with the pair needs none.
-SQL_SIGNS = r"[*;=`]|\w_\w|\w\(|^\W*\w+ \S+ \w+ \S+$"
-# Statements without such a pair, by what follows their first word at the start of a text or line.
-SQL_OPENINGS = {
-    "show": r"(?:create|full|all|tables?|views?|schemas|databases|catalogs|columns|functions|partitions|tblproperties)\b",
-    "desc|describe": r"(?:(?:table|schema|database|catalog|function|query|extended|formatted)\s+\S|[\w.\"]+\W*$)",
-    "call": r"[\w.\"]+\s*\(",
-    "values": r"\(?\s*(?:[-+]?[0-9]|'|null\b|true\b|false\b)",
-    "use": r"(?:(?:schema|database|catalog)\s+)?[\w.\"]+\W*$",
-    "set": r"(?:(?:session|local|global)\s+)?[\w.\"]+\s*(?:=|\bto\b)|(?:time zone|role)\b",
-}
+# A table or column as SQL writes it.  In prose an article or the like often stands in its place.
+_NAME = r"(?!(?:the|an?|our|your|their|its|this|that|these|those|all|each|every|time)\b)[\w\"]+(?:\.[\w\"]+)*"
+_TABLE = rf"(?:table\s+)?{_NAME}"
+# What a select list holds: a star, a name, a literal or a function call, maybe renamed.
+_TERM = rf"(?:\*|'[^']*'|[\w.\"]+(?:\([^()]*\))?)(?:\s+as\s+\w+)?"
+_CLAUSE = r"(?:where|group|order|having|limit|join|left|right|inner|cross|union|using|as)\b"
+# A statement ends with the text, a quote or a semicolon; prose goes on or ends with a full stop.
+_END = r"\s*(?:\z|[;`'\")]|\n)"
+_OBJECT = r"(?:table|view|schema|database|index|function)"
+# Whole statements, by what must follow what; a verb by itself is prose.
+SQL_SHAPES = (
+    rf"select\s+(?:distinct\s+)?{_TERM}(?:\s*,\s*{_TERM})*\s+from\s+{_NAME}(?:{_END}|,|\s+(?:\w{{1,2}}\s+)?{_CLAUSE})",
+    rf"select\s+(?:\*|[0-9.]+|'[^']*'|\w+\([^()]*\)){_END}",
+    rf"insert\s+(?:into|overwrite)\s+{_TABLE}\s*(?:\(|values\b|select\b)",
+    rf"merge\s+into\s+{_NAME}\s+(?:as\s+)?(?:\w+\s+)?using\b",
+    rf"update\s+{_NAME}\s+set\s+{_NAME}\s*=",
+    rf"delete\s+from\s+{_NAME}(?:{_END}|\s+{_CLAUSE})",
+    rf"(?:create|alter|drop|truncate)\s+(?:or\s+replace\s+)?(?:(?:temporary|external|global)\s+)*{_OBJECT}\s+"
+    rf"(?:if\s+(?:not\s+)?exists\s+)?{_NAME}(?:{_END}|\s*\(|\s+(?:as|add|rename|set|using|like|cascade)\b)",
+    rf"(?:grant|revoke)\s+(?:select|insert|update|delete|all|usage)\b[\w\s,]*\s+on\s+{_TABLE}\s+(?:to|from)\s",
+    rf"show\s+(?:{_OBJECT}s|databases|columns|partitions|create\s+table\s+{_NAME})(?:{_END}|\s+(?:in|from|like)\s+{_NAME}{_END})",
+    rf"(?:describe|desc)\s+(?:(?:{_OBJECT}|extended|formatted)\s+{_NAME}|\w+[_.]\w+){_END}",
+    r"call\s+[\w.]+\(", r"values\s*\(\s*(?:[-0-9']|null\b)", rf"with\s+{_NAME}\s+as\s*\(",
+    rf"set\s+{_NAME}\s*=", rf"use\s+(?:{_OBJECT}\s+)?{_NAME}\s*;",
+)
+# A query that is cut short still shows by its verb in capitals.
+SQL_QUERY_START = r"\bSELECT\s+[\w*'\"(]"
 CODE_FENCE = r"([`~])\1\1"
 IMPORT_LINE = r"(?m)^\s*(?:from [\w.]+ import \S.*|import [\w.]+(?: as \w+)?(?:, ?[\w.]+)*;?)\s*$"
 
@@ -50,10 +54,14 @@ IMPORT_LINE = r"(?m)^\s*(?:from [\w.]+ import \S.*|import [\w.]+(?: as \w+)?(?:,
 PLAIN_NUMBER = r"[-+]?(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]*)(?:\.[0-9]+)?(?:[eE]\+?[0-9]{1,2})?%?"
 # More decimals than the comparison keeps.
 LONG_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]"
-# Words that state a quantity: the numbers to twelve, the teens and tens by their endings, magnitudes, and multiples.
-NUMBER_WORDS = (r"zero|one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|\w+teen|"
-                r"(?:twen|thir|for|fif|six|seven|eigh|nine)ty|hundreds?|thousands?|\w+illions?|"
-                r"dozens?|half|quarter|twice|double|triple|nan|inf(?:inity)?")
+# Words that state a quantity: counting words, alone, in the plural or with -fold, and words for parts and multiples.
+COUNTING_WORDS = (
+    "zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen",
+    "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty",
+    "seventy", "eighty", "ninety", "hundred", "thousand", "million", "billion", "trillion")
+QUANTITY_WORDS = ("nil", "nan", "infinity", "infinite", "half", "halves", "halved", "quarter", "quarters", "twice", "thrice",
+                  "double", "doubled", "triple", "tripled", "dozen", "dozens")
+NUMBER_WORDS = rf"(?:{'|'.join(COUNTING_WORDS)})(?:s|fold)?|{'|'.join(QUANTITY_WORDS)}"
 # Mathematical signs beyond ASCII, and Chinese quantities that Unicode does not class as numerals.
 NUMBER_SIGNS = r"[\p{Sm}&&[^\x00-\x7F]]|[两双半几]"
 
@@ -90,16 +98,9 @@ def _any_text(texts: Column, predicate) -> Column:
 
 
 def has_code(texts: Column) -> Column:
-    """True when any (normalised) text holds an SQL statement, an import line or a code fence.  Verbs of
-    ``SQL_STATEMENTS`` in capitals count by themselves."""
-    pairs = "|".join(rf"\b(?:{verb})\b.*\b(?:{partner})\b" for verb, partner in SQL_STATEMENTS.items())
-    openings = "|".join([rf"(?:{verb})\b.*\b(?:{partner})\b" for verb, partner in SQL_STATEMENTS.items()]
-                        + [rf"(?:{verb})\b\s*{rest}" for verb, rest in SQL_OPENINGS.items()])
-
-    def code(t):
-        return t.rlike(CODE_FENCE) | t.rlike(IMPORT_LINE) | t.rlike(rf"\b(?:{SQL_VERBS.upper()})\b") \
-            | t.rlike(rf"(?ims)^\W*(?:{openings})") | (t.rlike(f"(?is){pairs}") & t.rlike(SQL_SIGNS))
-    return _any_text(texts, code)
+    """True when any (normalised) text holds an SQL statement, an import line or a code fence."""
+    statement = rf"(?i)\b(?:{'|'.join(SQL_SHAPES)})"
+    return _any_text(texts, lambda t: t.rlike(CODE_FENCE) | t.rlike(IMPORT_LINE) | t.rlike(SQL_QUERY_START) | t.rlike(statement))
 
 
 def has_control(texts: Column) -> Column:
