@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventgate.llm.batches import PieceCache, text_slices, texts_of
+from eventgate.llm.merge_rounds import MergePairs
 
 BLANK = "▁"  # what sentencepiece writes for a blank
-NO_PAIR = np.int32(2**31 - 1)
 # Each byte that is no part of a character decodes to one replacement character.
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -57,7 +57,7 @@ class PieceModel:
 
         # Lower ranks merge first; equal scores share a rank.
         scores = np.array([-library.get_score(i) for i in range(size)])
-        self.rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
+        rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
         self.character = np.full(0x110000, -1, np.int32)
         pairs, neighbours = {}, set()
         for piece, i in self.ids.items():
@@ -67,15 +67,9 @@ class PieceModel:
                 neighbours.add(ord(piece[cut - 1]) << 21 | ord(piece[cut]))
                 left, right = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
                 if left is not None and right is not None:
-                    pairs[left * size + right] = i
-        self.size = size
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_result = np.array([pairs[key] for key in sorted(pairs)], np.int32)
+                    pairs[left, right] = i
+        self.pairs = MergePairs(pairs, rank)
         self.neighbours = np.array(sorted(neighbours), np.int64)
-        # Pieces that may merge on before other places of the same rank do: those merge one place at a time.
-        self.hasty = np.zeros(size, bool)
-        for side in (self.pair_keys // size, self.pair_keys % size):
-            self.hasty[side[self.rank[self.pair_result] <= self.rank[side]]] = True
 
         # Line breaks stand alone unless a longer piece holds them.  A long run of blanks falls into pieces of the
         # longest run, from the left.
@@ -102,16 +96,6 @@ class PieceModel:
         return f" {BLANK * self.blank_run}" * whole + " " + BLANK * (count - whole * self.blank_run) if whole \
             else " " + BLANK * count
 
-    def _pairs(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The piece that each symbol makes with the next one, or -1."""
-        made = np.full(len(symbols), -1, np.int32)
-        at = np.flatnonzero(~last)
-        if len(at) and len(self.pair_keys):
-            keys = symbols[at].astype(np.int64) * self.size + symbols[at + 1]
-            place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            made[at] = np.where(self.pair_keys[place] == keys, self.pair_result[place], -1)
-        return made
-
     def merge_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -130,40 +114,8 @@ class PieceModel:
         last[np.cumsum(widths)[:-1] - 1] = ~together
         last[:-1] |= word[:-1] != word[1:]
 
-        place = np.arange(len(symbols))
-        done_at, done = [], []
-        while len(symbols):
-            made = self._pairs(symbols, last)
-            ranks = np.where(made < 0, NO_PAIR, self.rank[made])
-            first = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
-            sizes = np.diff(first, append=len(symbols))
-            best = np.minimum.reduceat(ranks, first)
-            finished = np.repeat(best == NO_PAIR, sizes)
-            done_at.append(place[finished])
-            done.append(symbols[finished])
-            hit = (ranks == np.repeat(best, sizes)) & ~finished
-            # Of overlapping places every second one merges, from the left.
-            at = np.flatnonzero(hit)
-            new_run = np.diff(at, prepend=-2) != 1
-            run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
-            chosen = (np.arange(len(at)) - run_start) % 2 == 0
-            group = np.searchsorted(first, at, "right")
-            leftmost = np.diff(group, prepend=0) != 0
-            # A word with a hasty piece or with different pieces of one rank merges its leftmost place only.
-            single = self.hasty[made[at]]
-            if single.any():
-                wary = np.zeros(len(first) + 1, bool)
-                wary[group[single]] = True
-                chosen &= ~wary[group] | leftmost
-            at = at[chosen]
-            symbols[at] = made[at]
-            last[at] = last[at + 1]
-            keep = ~finished
-            keep[at + 1] = False
-            symbols, last, place = symbols[keep], last[keep], place[keep]
-        order = np.argsort(np.concatenate(done_at), kind="stable") if done else []
-        ids = np.concatenate(done)[order] if done else np.zeros(0, np.int32)
-        counts = np.bincount(word[np.concatenate(done_at)], minlength=len(words)) if done else np.zeros(len(words), int)
+        at, ids = self.pairs.merge(symbols, last)
+        counts = np.bincount(word[at], minlength=len(words))
         flat = ids.astype("<u4").tobytes()
         ends = (4 * np.cumsum(counts)).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]

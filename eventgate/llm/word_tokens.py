@@ -1,28 +1,31 @@
 """Encoding with a word tokenizer (one that drops white space) by distinct words.
 
-White space is a safe boundary for such a tokenizer: no token spans it, so a text has the tokens of its space-separated
+White space is a safe boundary for such a tokenizer: no token spans it, so a text has the tokens of its blank-separated
 pieces in order, however long it is.  A task encodes each distinct piece once, many at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import lru_cache, partial
 
 import numpy as np
 
 from eventgate.llm.batches import PieceCache
+from eventgate.llm.merge_rounds import MergePairs
 
 # Stands between pieces that are encoded in one call; pieces that hold it are encoded alone.
 SEPARATOR = "¦"
 PIECES_PER_CALL = 256
-# Full stops and commas at the end of a word are tokens of their own, so they may be split off.
-WORD_END = re.compile(rb"(?<=[a-z])([.,]+)(?=[ \n])")
-# A capital before a combining mark (U+0300 to U+036F).  The tokenizer composes characters before it drops case, and some
-# small letters compose with a mark that their capital does not compose with.
-MARKED_CAPITAL = re.compile(rb"[A-Z](?=\xcc|\xcd[\x80-\xaf])")
+# A full stop or comma at the end of a word is a token of its own, so it may be split off.
+WORD_END = re.compile(rb"[.,](?=[ \n])(?<=[a-z][.,])")
+# A capital before a character beyond ASCII, which may be or lead to a combining mark.  The tokenizer composes characters
+# before it drops case, and some small letters compose with a mark that their capital does not compose with.
+MARKED_CAPITAL = re.compile(rb"[A-Z](?=[\x80-\xff])")
 
 
 def read_word_tokenizer(path: str) -> bytes:
@@ -73,6 +76,50 @@ def encode_pieces(tokenizer, separator: list[int], result: Callable, pieces: lis
     return out
 
 
+class PlainWords:
+    """Encodes words of the letters a to z, the bulk of most texts, by merging all of them together."""
+
+    def __init__(self, tokenizer):
+        model = json.loads(tokenizer.to_str())["model"]
+        ids, end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.letters, self.last_letters = (np.zeros(256, np.int32) for _ in range(2))
+        for letter in string.ascii_lowercase:
+            self.letters[ord(letter)], self.last_letters[ord(letter)] = ids[letter], ids[letter + end]
+        rank = np.full(max(ids.values()) + 1, len(model["merges"]), np.int32)
+        pairs = {}
+        for order, pair in enumerate(model["merges"]):
+            left, right = pair.split(" ") if isinstance(pair, str) else pair
+            merged = ids[left + right]
+            pairs[ids[left], ids[right]] = merged
+            if rank[merged] < order:
+                raise ValueError("a tokenizer with one merge for each token is needed")
+            rank[merged] = order
+        self.pairs = MergePairs(pairs, rank)
+
+    def encode(self, words: list[bytes]) -> list[np.ndarray]:
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([len(word) for word in words])
+        last = np.zeros(len(data), bool)
+        last[ends - 1] = True
+        at, ids = self.pairs.merge(np.where(last, self.last_letters[data], self.letters[data]), last)
+        cuts = np.searchsorted(at, ends).tolist()
+        ids = ids.astype("<u4")
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
+@lru_cache(maxsize=1)
+def load_plain_words(data: bytes) -> PlainWords:
+    return PlainWords(load_tokenizer(data))
+
+
+def encode_distinct(tokenizer, plain: PlainWords, separator: list[int], result: Callable, pieces: list[bytes]) -> list:
+    """``result`` of the ids of each piece: plain words merged together, the others by the library."""
+    simple = [piece.isalpha() and piece.islower() for piece in pieces]
+    merged = map(result, plain.encode([piece for piece, each in zip(pieces, simple) if each]) if any(simple) else [])
+    others = iter(encode_pieces(tokenizer, separator, result, [piece for piece, each in zip(pieces, simple) if not each]))
+    return [next(merged if each else others) for each in simple]
+
+
 class WordEncoder:
     """Token ids of texts, piece by piece."""
 
@@ -81,7 +128,7 @@ class WordEncoder:
         tokenizer = load_tokenizer(data)
         self.special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
         separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.cache = PieceCache(partial(encode_pieces, tokenizer, separator, result))
+        self.cache = PieceCache(partial(encode_distinct, tokenizer, load_plain_words(data), separator, result))
 
     def pieces(self, text: str) -> list[bytes]:
         data = text.encode()
@@ -89,12 +136,12 @@ class WordEncoder:
         # Special strings count only as they are written, so texts that may hold one keep their case and punctuation.
         if any(token in folded for token in self.special):
             return data.split(b" ")
-        if b"\xcc" in data or b"\xcd" in data:
+        if not data.isascii():
             kept = bytearray(folded)
             for capital in MARKED_CAPITAL.finditer(data):
                 kept[capital.start()] = data[capital.start()]
             folded = bytes(kept)
-        return WORD_END.sub(rb" \1", folded).split(b" ")
+        return WORD_END.sub(rb" \g<0>", folded).split()
 
     def encode(self, texts: list[str]) -> list[list]:
         """For each text the results of its pieces, in order."""
