@@ -10,6 +10,8 @@ from eventgate.llm.word_hashes import BYTE_VALUES, STEP, scramble
 
 # A piece is read in cells of eight bytes, counted from its anchor.
 CELL = 8
+# Low bits of a hash that make room for a place.  Always as many, so that a window has one anchor in whatever batch it is.
+PLACE_BITS = 32
 STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
@@ -58,7 +60,7 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, window: int, gram: int) -> di
     spread = window - gram + 1
     if len(hashes) < spread:
         return {name: np.zeros(0, np.int64) for name in ("first", "last", "at", "anchor", "piece")}
-    bits = np.uint64(len(data).bit_length())
+    bits = np.uint64(PLACE_BITS)
     marked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     at = (_sliding_least(marked, spread) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))

@@ -123,7 +123,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 names=["key", "begin", "end", "anchor", "piece", "copies", "at", "content"])
 
     places = materialize(texts.select("key", "text").mapInArrow(
-        take_out, "key long, begin int, end int, anchor long, piece long, copies long, at int, content binary"), "places")
+        take_out, "key long, begin int, end int, anchor long, piece long, copies long, at int, content binary")
+        .withColumn("place", F.monotonically_increasing_id()), "places")
+    # However often a piece stands in the corpus, one row with its text is compared.
+    distinct = places.where("copies > 0").groupBy("anchor", "piece") \
+        .agg(F.sum("copies").alias("copies"), F.min("at").alias("at"), F.min("place").alias("place"))
+    told = places.where("content is not null").select("place", "content")
 
     def compare(batches):
         import pyarrow as pa
@@ -132,24 +137,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             table = table.combine_chunks()
             anchor, piece = table.column("anchor").to_numpy(), table.column("piece").to_numpy()
             new_anchor = np.diff(anchor, prepend=~anchor[0]) != 0
-            first = np.flatnonzero(new_anchor | (np.diff(piece, prepend=~piece[0]) != 0))
-            copies = np.add.reduceat(table.column("copies").to_numpy(), first)
-            group = np.cumsum(new_anchor)[first]
+            copies = table.column("copies").to_numpy()
+            group = np.cumsum(new_anchor)
             alone = np.bincount(group)[group] == 1
-            whole = first[alone & (copies > 1)]
+            whole = np.flatnonzero(alone & (copies > 1))
             out = [(anchor[whole], piece[whole], np.zeros(len(whole), np.int64), np.full(len(whole), WHOLE))]
-            several = np.flatnonzero(~alone)
-            if len(several):
-                rows = first[several]
+            rows = np.flatnonzero(~alone)
+            if len(rows):
                 found = repeated_windows(table.column("content").take(pa.array(rows)).to_pylist(),
-                                         table.column("at").to_numpy()[rows], copies[several], window)
+                                         table.column("at").to_numpy()[rows], copies[rows], window)
                 for row, starts in zip(rows.tolist(), found):
                     begins, lasts = runs(starts)
                     out.append((np.full(len(begins), anchor[row]), np.full(len(begins), piece[row]), begins, lasts + window))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in zip(*out)],
                                              names=["anchor", "piece", "from", "to"])
 
-    verdicts = places.where("copies > 0").select("anchor", "piece", "copies", "at", "content") \
+    verdicts = distinct.join(told, "place", "left").select("anchor", "piece", "copies", "at", "content") \
         .repartition("anchor").sortWithinPartitions("anchor", "piece") \
         .mapInArrow(compare, "anchor long, piece long, `from` long, `to` long")
     spans = places.select("key", "begin", "end", "anchor", "piece") \
@@ -157,7 +160,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("key", F.struct((F.col("begin") + F.col("from")).cast("int").alias("begin"),
                                 F.when(F.col("to") == WHOLE, F.col("end")).otherwise(F.col("begin") + F.col("to"))
                                 .cast("int").alias("end")).alias("span")) \
-        .groupBy("key").agg(F.collect_list("span").alias("spans"))
+        .groupBy("key").agg(F.collect_set("span").alias("spans"))  # repeated rows share a key and have the same spans
 
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_bytes", T.LongType()),

@@ -76,6 +76,14 @@ def test_repeated_bytes_go(docs, most_variants):
     assert suffix_dedup.remove_repeats(empty(docs)).isEmpty()
 
 
+def test_many_identical_rows_go(spark):
+    """Work follows the number of rows, not its square; a passage that is also in other texts goes there as well."""
+    row = spark.range(20_000).select(F.lit(1).alias("doc_id"), F.lit(PASSAGE).alias("text"))
+    other = spark.createDataFrame([(2, f"{invented(8, 20)} {PASSAGE} {invented(9, 20)}")], "doc_id int, text string")
+    found = suffix_dedup.remove_repeats(row.unionByName(other)).groupBy("doc_id", "n_removed", "n_spans").count().collect()
+    assert {tuple(each) for each in found} == {(1, len(PASSAGE), 1, 20_000), (2, len(PASSAGE), 1, 1)}
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = []
     for _, text in TEXTS:
