@@ -117,12 +117,10 @@ def reason_counts(dlq: DataFrame, expected=schemas.REASON_CODES) -> DataFrame:
                          (exp & (n > 0)).alias("ok"))
 
 
-def route_lineage(raw: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per traced event id: records per route, distinct dead-letter reasons, clean exactly once, and late
-    nowhere else.  Records without an id form one row with a null id."""
-    ids = trace_event_id(raw).select("partition", "offset", "event_id")
-    joined = ids.join(routes.select("partition", "offset", "route", "reason_code"), ["partition", "offset"])
-    agg = joined.groupBy("event_id").agg(
+def route_lineage(routed: DataFrame) -> DataFrame:
+    """Per traced event id of routed records (with their payloads): records per route, distinct dead-letter reasons, clean
+    exactly once, and late nowhere else.  Records without an id form one row with a null id."""
+    agg = trace_event_id(routed).groupBy("event_id").agg(
         F.count_if(F.col("route") == schemas.CLEAN).cast("long").alias("clean_count"),
         F.count_if(F.col("route") == schemas.DLQ).cast("long").alias("dlq_count"),
         F.count_if(F.col("route") == schemas.LATE).cast("long").alias("late_count"),
@@ -216,31 +214,42 @@ def audit_growth(baseline: DataFrame, after: DataFrame, run: DataFrame) -> DataF
                           & (F.col("users_added") == F.col("expected_users")))
 
 
+def rows_before(log: DataFrame, places: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """For each (partition, offset) of ``places`` the number of log records before it, as ``before``.
+
+    Records are counted by blocks of offsets.  Only in blocks that hold a place are they lined up with the places, so
+    each record is looked at twice at most, however many places there are.
+    """
+    marks = log.select("partition", "offset", F.lit(1).alias("rows")) \
+        .unionByName(places.select("partition", "offset", F.lit(0).alias("rows"))) \
+        .withColumn("block", int_div(F.col("offset"), block))
+    earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = marks.groupBy("partition", "block").agg(F.sum("rows").alias("rows")) \
+        .select("partition", "block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("in_blocks_before"))
+    cut = broadcast_if_small(places.select("partition", int_div(F.col("offset"), block).alias("block")).distinct())
+    inside = Window.partitionBy("partition", "block").orderBy("offset", "rows").rowsBetween(Window.unboundedPreceding, 0)
+    placed = marks.join(cut, ["partition", "block"], "left_semi").withColumn("in_block", F.sum("rows").over(inside)) \
+        .where("rows = 0")
+    return placed.join(blocks, ["partition", "block"]).select(
+        "partition", "offset", (F.col("in_blocks_before") + F.col("in_block")).alias("before"))
+
+
 def consumer_backlog(positions: DataFrame, raw: DataFrame) -> DataFrame:
     """Per (consumer, topic, partition): end offset, offset lag, unread data records, and whether the log
     holds the partition.  Lag and unread rows differ because commit markers take offsets."""
-    key = ["consumer", "topic", "partition"]
     # For repeated rows keep the smallest current_offset, nulls first.
-    first = positions.groupBy(*key).agg(
-        F.min(F.struct(F.col("current_offset").isNotNull().alias("has"), F.col("current_offset").alias("pos"),
-                       F.col("log_end_offset").alias("end"))).alias("__p"))
-    pos = first.select(*key, F.col("__p.pos").alias("current_offset"), F.col("__p.end").alias("end_offset"))
-    # Positions are per group and partition, a small table: it is broadcast (size checked) so the log
-    # is never shuffled by its few partition numbers; each log row is counted map-side per position.
-    wanted = broadcast_if_small(pos.select("partition", F.col("current_offset").alias("__pos")).distinct())
-    unread = raw.select("partition", "offset").join(wanted, "partition").groupBy("partition", "__pos").agg(
-        F.count_if(F.col("__pos").isNull() | (F.col("offset") >= F.col("__pos"))).alias("unread_rows"))
-    first_offset = raw.groupBy("partition").agg(F.min("offset").alias("__first"))
-    out = pos.join(first_offset, "partition", "left").join(
-        unread, (pos["partition"] == unread["partition"]) & pos["current_offset"].eqNullSafe(unread["__pos"]),
-        "left").select(pos["consumer"], pos["topic"], pos["partition"], pos["current_offset"], "end_offset",
-                       "__first", "unread_rows")
-    in_log = F.col("__first").isNotNull()
-    lag = F.when(F.col("current_offset").isNotNull(), F.col("end_offset") - F.col("current_offset")) \
-        .otherwise(F.col("end_offset") - F.col("__first"))
-    n_unread = F.coalesce(F.col("unread_rows"), F.lit(0)).cast("long")
-    return out.select("consumer", "topic", "partition", "end_offset", lag.cast("long").alias("offset_lag"),
-                      n_unread.alias("unread_rows"), in_log.alias("in_log"), (in_log & (n_unread == 0)).alias("ok"))
+    first = F.min(F.struct(F.col("current_offset").isNotNull().alias("has"), F.col("current_offset").alias("offset"),
+                           F.col("log_end_offset").alias("end_offset")))
+    consumers = positions.groupBy("consumer", "topic", "partition").agg(first.alias("p")) \
+        .select("consumer", "topic", "partition", "p.offset", "p.end_offset")
+    read = rows_before(raw, consumers.select("partition", "offset").where("offset is not null").distinct())
+    log = raw.groupBy("partition").agg(F.min("offset").alias("first_offset"), F.count("*").alias("rows"))
+    start = F.coalesce("offset", "first_offset")
+    unread = F.coalesce(F.col("rows") - F.coalesce("before", F.lit(0)), F.lit(0))
+    in_log = F.col("rows").isNotNull()
+    return consumers.join(log, "partition", "left").join(read, ["partition", "offset"], "left").select(
+        "consumer", "topic", "partition", "end_offset", (F.col("end_offset") - start).alias("offset_lag"),
+        unread.alias("unread_rows"), in_log.alias("in_log"), (in_log & (unread == 0)).alias("ok"))
 
 
 def verify_runs(raw: DataFrame, routes: DataFrame) -> DataFrame:

@@ -130,8 +130,7 @@ def reason_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_lineage(spark: SparkSession, base: str) -> DataFrame:
-    raw = _raw(spark, base)
-    return audit.route_lineage(raw, quality.route_records(raw))
+    return audit.route_lineage(_routed(spark, base))
 
 
 def audit_raw_ids(spark: SparkSession, base: str) -> DataFrame:
