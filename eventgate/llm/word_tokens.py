@@ -10,7 +10,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -76,15 +76,24 @@ def encode_pieces(tokenizer, separator: list[int], result: Callable, pieces: lis
     return out
 
 
+# Small Latin letters up to U+00FF, which neither normalisation nor case changes unless a combining mark follows.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+
+
 class PlainWords:
-    """Encodes words of the letters a to z, the bulk of most texts, by merging all of them together."""
+    """Encodes words of small Latin letters, the bulk of most texts, by merging all of them together."""
 
     def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
         model = json.loads(tokenizer.to_str())["model"]
         ids, end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.letters, self.last_letters = (np.zeros(256, np.int32) for _ in range(2))
-        for letter in string.ascii_lowercase:
-            self.letters[ord(letter)], self.last_letters[ord(letter)] = ids[letter], ids[letter + end]
+        # The tokenizer writes each byte of a word as a character of its own.
+        as_characters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        for letter in [*string.ascii_lowercase, *map(chr, range(0xDF, 0x100))]:
+            for byte, character in zip(letter.encode(), as_characters(letter)[0][0]):
+                self.letters[byte], self.last_letters[byte] = ids[character], ids[character + end]
         rank = np.full(max(ids.values()) + 1, len(model["merges"]), np.int32)
         pairs = {}
         for order, pair in enumerate(model["merges"]):
@@ -114,7 +123,7 @@ def load_plain_words(data: bytes) -> PlainWords:
 
 def encode_distinct(tokenizer, plain: PlainWords, separator: list[int], result: Callable, pieces: list[bytes]) -> list:
     """``result`` of the ids of each piece: plain words merged together, the others by the library."""
-    simple = [piece.isalpha() and piece.islower() for piece in pieces]
+    simple = [PLAIN_WORD.fullmatch(piece) is not None for piece in pieces]
     merged = map(result, plain.encode([piece for piece, each in zip(pieces, simple) if each]) if any(simple) else [])
     others = iter(encode_pieces(tokenizer, separator, result, [piece for piece, each in zip(pieces, simple) if not each]))
     return [next(merged if each else others) for each in simple]
@@ -143,8 +152,8 @@ class WordEncoder:
             folded = bytes(kept)
         return WORD_END.sub(rb" \g<0>", folded).split()
 
-    def encode(self, texts: list[str]) -> list[list]:
+    def encode(self, texts: list[str]) -> Iterator[Iterator]:
         """For each text the results of its pieces, in order."""
         pieces = [self.pieces(text) for text in texts]
         known = self.cache.lookup(pieces)
-        return [list(map(known, each)) for each in pieces]
+        return (map(known, each) for each in pieces)

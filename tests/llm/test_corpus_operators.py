@@ -218,7 +218,7 @@ def test_capitals_with_combining_marks_keep_their_tokens():
     texts = ["J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "A\u0301 E\u0300", "The J\u030cAN, H\u0331. Up",
              "J\u0591\u030c", "H\u0591\u0331 W", "".join(["unbroken"] * 500), "it's 5. or.., so"]
     for text, pieces in zip(texts, encoder.encode(texts)):
-        assert sum(pieces, []) == word_tokens.load_tokenizer(data).encode(text, add_special_tokens=False).ids
+        assert sum(list(pieces), []) == word_tokens.load_tokenizer(data).encode(text, add_special_tokens=False).ids
 
 
 def test_packed_blocks_round_trip():
