@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
@@ -29,6 +30,8 @@ KEY = ["partition", "offset"]
 BUCKET = "__offset_bucket"
 # Largest table of per-bucket watermark prefixes that is broadcast (three longs a row, so about 50 MB).
 PREFIX_BROADCAST_ROWS = 2_000_000
+# Arrivals of one id that are decided in a row; ids with more are spread over many tasks.
+FOLDED_ARRIVALS = 10_000
 
 
 @dataclass(frozen=True)
@@ -309,6 +312,20 @@ def _chain_accepted(long_rows: DataFrame, ttl_us: int, bucket_us: int, max_len:
     return path
 
 
+def _fold_accepted(long_rows: DataFrame, ttl_us: int) -> DataFrame:
+    """Accepted set for ids with a bounded number of arrivals: one walk over each id's arrivals in order."""
+    arrivals = F.array_sort(F.collect_list(_ordered_key()))
+    none = F.array().cast(T.ArrayType(T.StructType([
+        T.StructField("t", T.LongType()), T.StructField("p", T.IntegerType()), T.StructField("o", T.LongType())])))
+
+    def accept(accepted, arrival):
+        repeat = arrival["t"] - F.try_element_at(accepted, F.lit(-1))["t"] < F.lit(ttl_us)
+        return F.when(repeat, accepted).otherwise(F.concat(accepted, F.array(arrival)))
+
+    walked = long_rows.groupBy("event_id").agg(F.aggregate(arrivals, none, accept).alias("accepted"))
+    return walked.select(F.inline("accepted")).select(F.col("p").alias("partition"), F.col("o").alias("offset"))
+
+
 def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
               carry: DataFrame | None = None,
               bucket_ms: int = DEFAULT_CONFIG.dedup_bucket_ms) -> DataFrame:
@@ -321,7 +338,8 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
 
     Most ids arrive within one TTL of their first arrival: for them the first arrival is the only
     accepted one, found by a partial aggregation and a join (no per-id window, so a hot id is split by
-    adaptive skew handling).  The few ids that outlive the TTL go through :func:`_chain_accepted`.
+    adaptive skew handling).  The few ids that outlive the TTL are walked through in order, or, with more than
+    ``FOLDED_ARRIVALS`` arrivals, go through :func:`_chain_accepted`.
     Returns the input rows plus ``duplicate``.
     """
     ttl_us = ttl_ms * 1000
@@ -332,26 +350,29 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
         rows = rows.unionByName(seed, allowMissingColumns=True)
     # One row per id: its first arrival and its last arrival time (partial aggregation, so a hot id
     # is combined before the shuffle).  Written once: it is read by the join and by the chain check.
-    span = rows.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"))
-    span = span.select("event_id", "__head", ((F.col("__last") - F.col("__head.t")) >= F.lit(ttl_us))
-                       .alias("__long"), "__last")
+    span = rows.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"),
+                                          F.count("*").alias("__arrivals"))
+    span = span.withColumn("__long", (F.col("__last") - F.col("__head.t")) >= F.lit(ttl_us))
     span = materialize(span, "dedup-span")
     marked = rows.join(span, "event_id")
     marked = marked.withColumn("__is_head", (F.col("partition") == F.col("__head.p"))
                                & (F.col("offset") == F.col("__head.o")) & (F.col("__t") == F.col("__head.t")))
 
-    max_len = span.filter("__long").agg(F.max(int_div(F.col("__last") - F.col("__head.t"), ttl_us) + 1)) \
-        .first()[0]
+    is_busy = F.col("__arrivals") > FOLDED_ARRIVALS
+    steps = int_div(F.col("__last") - F.col("__head.t"), ttl_us) + 1
+    outliving, longest_busy = span.filter("__long").agg(F.count("*"), F.max(F.when(is_busy, steps))).first()
     duplicate = ~F.col("__is_head")
-    if max_len is not None:
-        long_rows = materialize(marked.filter("__long").select("event_id", "__t", "partition", "offset",
-                                                               "__is_head"), "dedup-long")
-        accepted = _chain_accepted(long_rows, ttl_us, bucket_ms * 1000, int(max_len)) \
-            .withColumn("__accepted", F.lit(True))
+    if outliving:
+        long_rows = marked.filter("__long").select("event_id", "__t", "partition", "offset", "__is_head", "__arrivals")
+        accepted = _fold_accepted(long_rows.filter(~is_busy), ttl_us)
+        if longest_busy is not None:
+            busy_rows = materialize(long_rows.filter(is_busy), "dedup-long")
+            accepted = accepted.unionByName(_chain_accepted(busy_rows, ttl_us, bucket_ms * 1000, int(longest_busy)))
+        accepted = materialize(accepted, "dedup-accepted").withColumn("__accepted", F.lit(True))
         marked = marked.join(broadcast_if_small(accepted), ["partition", "offset"], "left")
         duplicate = F.when(F.col("__long"), F.col("__accepted").isNull()).otherwise(duplicate)
     out = marked.filter(~F.col("__virtual")).withColumn("duplicate", duplicate)
-    return out.drop("__t", "__virtual", "__head", "__long", "__last", "__is_head", "__accepted")
+    return out.drop("__t", "__virtual", "__head", "__long", "__last", "__is_head", "__accepted", "__arrivals")
 
 
 # --------------------------------------------------------------------------- routing

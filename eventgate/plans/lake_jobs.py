@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventgate import schemas
 from eventgate.operators import corrections
 from eventgate.operators.quality import route_records
-from eventgate.session import materialize, work_dir
+from eventgate.session import materialize, temporary_tables, work_dir
 from eventgate.sources import read_lake_events, read_raw_log, table_path
 from eventgate.streaming.quality_stream import append_to_lake, ensure_lake_table, read_lake_table
 
@@ -27,9 +27,10 @@ class CleanedDetail:
 def clean_detail(detail: DataFrame, root: str) -> CleanedDetail:
     """Writes each valid event of the detail table once, and all other rows with the reason why they went."""
     out = CleanedDetail(f"{root}/clean", f"{root}/aside")
-    sorted_out = materialize(corrections.sort_out_detail(detail), "sorted-detail")
-    sorted_out.where("reason_code is null").drop("reason_code").write.mode("overwrite").parquet(out.clean)
-    sorted_out.where("reason_code is not null").write.mode("overwrite").parquet(out.aside)
+    with temporary_tables(detail.sparkSession):
+        sorted_out = materialize(corrections.sort_out_detail(detail), "sorted-detail")
+        sorted_out.where("reason_code is null").drop("reason_code").write.mode("overwrite").parquet(out.clean)
+        sorted_out.where("reason_code is not null").write.mode("overwrite").parquet(out.aside)
     return out
 
 

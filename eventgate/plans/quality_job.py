@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventgate.operators.quality import DEFAULT_CONFIG, QualityConfig, quality_counters, route_records
 from eventgate.operators.records import clean_records, dead_letters, late_records
+from eventgate.session import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -45,5 +46,6 @@ def write_outputs(routed: DataFrame, outputs: QualityOutputs, job_version: str =
 
 def run_quality_job(raw: DataFrame, root: str, config: QualityConfig = DEFAULT_CONFIG) -> QualityOutputs:
     outputs = QualityOutputs.under(root)
-    write_outputs(route_records(raw, config), outputs, config.job_version)
+    with temporary_tables(raw.sparkSession):
+        write_outputs(route_records(raw, config), outputs, config.job_version)
     return outputs

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,9 @@ PERFORMANCE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Paths written by materialize() inside a temporary_tables() block.
+_TEMPORARY: ContextVar[list | None] = ContextVar("temporary", default=None)
+
 
 def apply_semantics(spark: SparkSession) -> SparkSession:
     for key, value in SEMANTIC_CONF.items():
@@ -82,11 +87,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Deletes the tables that :func:`materialize` writes inside the block when it ends.  For jobs that have written their
+    results by then."""
+    paths: list[str] = []
+    token = _TEMPORARY.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str):
     """Writes ``df`` once as Parquet under a new folder of the shared checkpoint folder and returns the
     table read back.  Later plans that use it several times read the stored rows instead of
     recomputing the lineage, and the lineage is cut (a reliable checkpoint that computes only once)."""
     path = work_dir(df.sparkSession, name)
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -34,7 +34,7 @@ from eventgate.functions.frames import broadcast_if_small
 from eventgate.operators.quality import (DEFAULT_CONFIG, QualityConfig, quality_counters, split_routes,
                                          stamp_records)
 from eventgate.operators.records import clean_records, dead_letters, late_records
-from eventgate.session import apply_semantics
+from eventgate.session import apply_semantics, temporary_tables
 from eventgate.streaming.state import VersionedStore, list_versions
 
 WATERMARK_STATE = StructType([StructField("partition", IntegerType()), StructField("max_event_ms", LongType()),
@@ -90,6 +90,10 @@ class StreamingQualityJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: route what is final, hold what a later record may still precede."""
+        with temporary_tables(self.spark):
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         apply_semantics(batch.sparkSession)
         now = self.clock()
         prev, wm, held = self.previous_state(batch_id)
@@ -128,7 +132,8 @@ class StreamingQualityJob:
         self.store.write("state_watermark", batch_id, wm)
         horizon = wm.agg(F.min("last_observed")).first()[0]
         empty = held.limit(0).withColumn("late", F.lit(False))
-        self._route_and_commit(empty, batch_id, prev, held, hold_from=None, horizon=horizon or EARLIEST)
+        with temporary_tables(self.spark):
+            self._route_and_commit(empty, batch_id, prev, held, hold_from=None, horizon=horizon or EARLIEST)
 
     def _spans(self, version: int | None) -> list:
         """Batches with accepted arrivals that may still block a repeat (one row a batch within the time limit)."""

@@ -138,9 +138,11 @@ def test_odd_rows_match_model(spark):
     assert_same_as_model(raw_frame(spark, rows))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_whole_table_matches_model(spark, scale):
-    raw = read_raw_log(spark, table_path(data_dir(scale), "raw_log"))
+@pytest.mark.parametrize("folded_arrivals", [quality.FOLDED_ARRIVALS, 2])
+def test_whole_table_matches_model(spark, monkeypatch, folded_arrivals):
+    """Also when ids with more than two arrivals count as busy."""
+    monkeypatch.setattr(quality, "FOLDED_ARRIVALS", folded_arrivals)
+    raw = read_raw_log(spark, table_path(data_dir("sf0.001"), "raw_log"))
     assert_same_as_model(raw)
 
 
