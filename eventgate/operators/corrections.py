@@ -36,16 +36,17 @@ def sort_out_detail(detail: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -
     return numbered.join(survivors, "__row", "left").select(*FIELDS, reason.alias("reason_code"))
 
 
-def late_outcomes(late: DataFrame, landed: DataFrame) -> DataFrame:
-    """Late records with ``outcome``: 'already_landed' when ``landed`` has their event id, 'landed' for the first other
-    record of an id in order of arrival, and 'repeated' for its later ones.  Only 'landed' records are to be appended.
+def landing_outcomes(late: DataFrame, landed: DataFrame, first_outcome: str = "landed") -> DataFrame:
+    """Records that missed the lake table, with ``outcome``: 'already_landed' when ``landed`` has their event id,
+    ``first_outcome`` for the first other record of an id in order of arrival, and 'repeated' for its later ones.  Only the
+    first ones are to be appended.
 
-    The first record of an id comes from a partial aggregation, and one row per late id meets the lake.
+    The first record of an id comes from a partial aggregation, and one row per id meets the lake.
     """
     arrival = F.struct("observed_at", "partition", "offset")
     firsts = late.groupBy("event_id").agg(F.min(arrival).alias("__first"))
     known = landed.select("event_id").join(broadcast_if_small(firsts.select("event_id")), "event_id", "left_semi") \
         .distinct().withColumn("__known", F.lit(True))
     ids = broadcast_if_small(materialize(firsts.join(known, "event_id", "left"), "late-ids"))
-    outcome = F.when(F.col("__known"), "already_landed").when(arrival == F.col("__first"), "landed").otherwise("repeated")
+    outcome = F.when(F.col("__known"), "already_landed").when(arrival == F.col("__first"), first_outcome).otherwise("repeated")
     return late.join(ids, "event_id").withColumn("outcome", outcome).drop("__first", "__known")

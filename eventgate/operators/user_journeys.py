@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventgate.functions import share_tenths
+from eventgate.functions import int_div, share_tenths
 
 FUNNEL_STAGES = ("view", "click", "cart", "order", "pay")
 
@@ -63,3 +63,30 @@ def user_retention(clean: DataFrame) -> DataFrame:
     return active.withColumn("cohort_users", cohort).select(
         "cohort_day", "day_number", "cohort_users", "active_users",
         share_tenths(F.col("active_users"), F.col("cohort_users")).alias("retained_pct"))
+
+
+def user_sessions(clean: DataFrame, gap_ms: int = 30 * 60 * 1000, bucket_ms: int = 60 * 60 * 1000) -> DataFrame:
+    """Visits of each user: a record less than the gap after the user's record before it belongs to the same visit.
+
+    Records are cut into stretches inside time buckets first, so a user with a large part of all records is spread over
+    many tasks.  The few stretches of each bucket are then joined up across the buckets.
+    """
+    def stretches(start, end, window):
+        before = F.lag(end).over(window)
+        opens = before.isNull() | (F.unix_micros(start) - F.unix_micros(before) >= F.lit(1000 * gap_ms))
+        return F.sum(opens.cast("int")).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    at = F.struct("event_ts", "partition", "offset")
+    rows = clean.select("user_id", "page_id", "event_ts", at.alias("at"),
+                        int_div(F.unix_micros("event_ts"), 1000 * bucket_ms).alias("bucket"))
+    inside = Window.partitionBy("user_id", "bucket").orderBy("at")
+    parts = rows.withColumn("part", stretches(F.col("event_ts"), F.col("event_ts"), inside)) \
+        .groupBy("user_id", "bucket", "part").agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("events"),
+            F.min_by("page_id", "at").alias("entry_page"), F.max_by("page_id", "at").alias("exit_page"))
+    across = Window.partitionBy("user_id").orderBy("first")
+    return parts.withColumn("session", stretches(F.col("first.event_ts"), F.col("last.event_ts"), across)) \
+        .groupBy("user_id", "session").agg(
+            F.min("first.event_ts").alias("session_start"), F.max("last.event_ts").alias("session_end"),
+            F.sum("events").alias("events"), F.min_by("entry_page", "first").alias("entry_page"),
+            F.max_by("exit_page", "last").alias("exit_page")).drop("session")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.operators import corrections
-from eventgate.operators.quality import route_records
+from eventgate.operators.quality import QualityConfig, route_records, validate_events
 from eventgate.session import materialize, temporary_tables, work_dir
 from eventgate.sources import read_lake_events, read_raw_log, table_path
 from eventgate.streaming.quality_stream import append_to_lake, ensure_lake_table, read_lake_table
@@ -52,15 +52,45 @@ def backfill_late(spark: SparkSession, table: str, late: DataFrame) -> DataFrame
 
     Outcomes are stored before the table changes.  A second run finds all ids in the table and appends nothing.
     """
-    outcomes = materialize(corrections.late_outcomes(late, read_lake_table(spark, table)), "late-outcomes")
+    outcomes = materialize(corrections.landing_outcomes(late, read_lake_table(spark, table)), "late-outcomes")
     append_to_lake(spark, table, outcomes.where("outcome = 'landed'"), f"late-{uuid4().hex[:12]}")
     return outcomes.select("partition", "offset", "event_id", "outcome")
 
 
-def late_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Lands the clean events of the raw log, then its late ones, in a lake table that starts with the detail rows."""
-    routed = materialize(route_records(read_raw_log(spark, table_path(base, "raw_log")))
-                         .where(F.col("route") != schemas.DLQ), "landing-records")
-    table = new_lake_table(spark, work_dir(spark, "late-backfill"), read_lake_events(spark, table_path(base, "lake_events")))
+def landed_table(spark: SparkSession, base: str, root: str) -> tuple[str, DataFrame]:
+    """A lake table with the detail rows and the clean events of the raw log, and all routed records."""
+    routed = materialize(route_records(read_raw_log(spark, table_path(base, "raw_log"))), "routed-records")
+    table = new_lake_table(spark, root, read_lake_events(spark, table_path(base, "lake_events")))
     append_to_lake(spark, table, routed.where(F.col("route") == schemas.CLEAN), "clean")
+    return table, routed
+
+
+def late_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Lands the late events of the raw log in a lake table that holds the detail rows and the clean events."""
+    table, routed = landed_table(spark, base, work_dir(spark, "late-backfill"))
     return backfill_late(spark, table, routed.where(F.col("route") == schemas.LATE))
+
+
+def replay_dead_letters(spark: SparkSession, table: str, letters: DataFrame, rejected: str, config: QualityConfig) -> DataFrame:
+    """Validates dead letters under the rules of ``config`` and appends those that pass now to a lake table, unless it holds
+    their ids.  Letters that still fail are written to the folder ``rejected``.  Returns every letter with its outcome.
+
+    Lateness is not tested again.  A second run finds all ids in the table and appends nothing.
+    """
+    old = letters.select("partition", "offset", "observed_at", "value", F.col("reason_code").alias("old_reason"))
+    judged = materialize(validate_events(old, config), "replayed-letters")
+    judged.where("reason_code is not null").drop("event_ts", "parse_ok").write.mode("overwrite").parquet(rejected)
+    passing = judged.where("reason_code is null")
+    outcomes = materialize(corrections.landing_outcomes(passing, read_lake_table(spark, table), "recovered"), "replay-outcomes")
+    append_to_lake(spark, table, outcomes.where("outcome = 'recovered'"), f"recovered-{uuid4().hex[:12]}")
+    failed = judged.where("reason_code is not null").withColumn("outcome", F.lit("rejected"))
+    return outcomes.unionByName(failed).select(
+        "partition", "offset", "event_id", "old_reason", F.col("reason_code").alias("new_reason"), "outcome")
+
+
+def dead_letter_replay(spark: SparkSession, base: str, allowed_types=(*schemas.ALLOWED_EVENT_TYPES, "refund")) -> DataFrame:
+    """Replays the dead letters of the raw log after more event types were allowed."""
+    root = work_dir(spark, "dead-letter-replay")
+    table, routed = landed_table(spark, base, root)
+    return replay_dead_letters(spark, table, routed.where(F.col("route") == schemas.DLQ), f"{root}/rejected",
+                               QualityConfig(allowed_types=tuple(allowed_types)))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import schemas
-from eventgate.operators import (audit, lake, metrics, quality, records, replay, route_profiles, traffic,
-                                 user_journeys)
+from eventgate.operators import (audit, lake, metrics, quality, records, replay, route_profiles, sales,
+                                 traffic, user_journeys)
 from eventgate.plans.quality_job import run_quality_job
 from eventgate.session import work_dir
 from eventgate.sources import (read_consumer_positions, read_lake_events, read_metric_writes, read_raw_log,
-                               read_replay_starts, table_path)
+                               read_replay_starts, read_table, table_path)
 
 KEY = ["partition", "offset"]
 
@@ -244,6 +244,14 @@ def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
     return user_journeys.conversion_funnel(_clean(spark, base))
 
 
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return user_journeys.user_sessions(_clean(spark, base))
+
+
+def daily_gmv(spark: SparkSession, base: str) -> DataFrame:
+    return sales.daily_gmv(*[read_table(spark, table_path(base, name)) for name in ("orders", "customer", "nation", "region")])
+
+
 def user_retention(spark: SparkSession, base: str) -> DataFrame:
     return user_journeys.user_retention(_clean(spark, base))
 

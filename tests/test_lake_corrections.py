@@ -78,3 +78,27 @@ def test_backfill_covers_every_late_record(spark, small_dir):
     late = queries.quality_routes(spark, small_dir).where(F.col("route") == schemas.LATE).select("partition", "offset")
     assert found.select("partition", "offset").exceptAll(late).isEmpty() and found.count() == late.count() > 0
     assert found.where("outcome = 'landed'").count() == found.where("outcome = 'landed'").select("event_id").distinct().count()
+
+
+def test_dead_letters_land_once_after_the_rules_changed(spark):
+    import json
+
+    from eventgate.operators.quality import QualityConfig
+
+    detail = spark.createDataFrame([event("old")], schemas.EVENT_SCHEMA)
+    root = work_dir(spark, "dead-letter-test")
+    table = lake_jobs.new_lake_table(spark, root, detail)
+    letters = [("a", "refund", "INVALID_EVENT_TYPE", None, "repeated"), ("a", "refund", "INVALID_EVENT_TYPE", None, "recovered"),
+               ("old", "view", "DUPLICATE_EVENT", None, "already_landed"), ("b", "View", "INVALID_EVENT_TYPE", "INVALID_EVENT_TYPE", "rejected"),
+               (None, "refund", "MISSING_REQUIRED_FIELD", "MISSING_REQUIRED_FIELD", "rejected")]
+    rows = [(0, i, T0 - dt.timedelta(seconds=i), json.dumps(dict(zip(schemas.EVENT_FIELDS, event(
+        name, event_type=kind, event_time="2026-05-01T00:00:00Z")))), reason) for i, (name, kind, reason, *_) in enumerate(letters)]
+    table_rows = spark.createDataFrame(rows, "partition int, offset long, observed_at timestamp, value string, reason_code string")
+    config = QualityConfig(allowed_types=(*schemas.ALLOWED_EVENT_TYPES, "refund"))
+    found = lake_jobs.replay_dead_letters(spark, table, table_rows, f"{root}/rejected", config).collect()
+    assert {row["offset"]: tuple(row)[2:] for row in found} == {
+        i: (name, old, new, outcome) for i, (name, _, old, new, outcome) in enumerate(letters)}
+    assert read_lake_table(spark, table).count() == 2 and spark.read.parquet(f"{root}/rejected").count() == 2
+    again = lake_jobs.replay_dead_letters(spark, table, table_rows, f"{root}/rejected", config)
+    assert {row["outcome"] for row in again.collect()} == {"already_landed", "rejected"}
+    assert read_lake_table(spark, table).count() == 2

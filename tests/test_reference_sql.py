@@ -11,10 +11,10 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from eventgate.operators import audit, lake, metrics, replay
+from eventgate.operators import audit, lake, metrics, replay, sales
 from eventgate.plans import queries as q
 
-TABLES = ["raw_log", "lake_events", "consumer_positions", "replay_starts", "metric_writes"]
+TABLES = ["orders", "customer", "nation", "region", "raw_log", "lake_events", "consumer_positions", "replay_starts", "metric_writes"]
 
 CASES = {
     "scan_detail": (q.scan_detail, lake.SCAN_DETAIL_SQL),
@@ -69,6 +69,15 @@ def test_query_matches_reference_sql(spark, folder, name):
     assert _bag(got.collect()) == _bag(want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_gmv_matches_reference_sql(spark, folder):
+    """Sums of prices may differ in their last bits."""
+    got = {tuple(row)[:2]: tuple(row)[2:] for row in q.daily_gmv(spark, data_dir(folder)).collect()}
+    want = {row[:2]: row[2:] for row in _duckdb(data_dir(folder), sales.DAILY_GMV_SQL)}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key], rel=1e-12) for key in want)
+
+
 def test_historical_summary_empty_table(spark):
     empty = spark.createDataFrame([], lake.schemas.EVENT_SCHEMA)
     rows = lake.historical_summary(empty).collect()

@@ -100,3 +100,25 @@ def test_redelivery_gaps(spark):
                 expected[name] = (len(each), *[value for kind in kinds for value in (
                     len(kind), min(kind, default=None), max(kind, default=None))])
         assert {row[0]: tuple(row)[1:] for row in audit.redelivery_gaps(raw, ttl).collect()} == expected
+
+
+def test_sessions(spark):
+    """Random visits, some over many hours, records at one instant, and gaps of exactly the limit."""
+    rng = random.Random(2)
+    rows, clock = [], {"a": 0, "b": 0, "c": 0}
+    for i in range(400):
+        user = rng.choice("aaab")
+        clock[user] += rng.choice([0, 60, 1500, 1799, 1800, 1801, 9000])
+        rows.append((user, f"p{i}", at(seconds=clock[user]), rng.randrange(3), i))
+    rows.append(("c", "only", T0, 0, 1000))
+    expected = []
+    for user in clock:
+        last = None
+        for _, page, time, *_ in sorted((row for row in rows if row[0] == user), key=lambda row: row[2:]):
+            if last is None or time - last >= dt.timedelta(minutes=30):
+                expected.append([user, time, time, 0, page, page])
+            last = expected[-1][2] = time
+            expected[-1][3] += 1
+            expected[-1][5] = page
+    clean = spark.createDataFrame(rows, "user_id string, page_id string, event_ts timestamp, partition int, offset long")
+    assert sorted(map(list, user_journeys.user_sessions(clean).collect())) == sorted(expected)
