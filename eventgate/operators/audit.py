@@ -252,16 +252,16 @@ def consumer_backlog(positions: DataFrame, raw: DataFrame) -> DataFrame:
         unread.alias("unread_rows"), in_log.alias("in_log"), (in_log & (unread == 0)).alias("ok"))
 
 
-def verify_runs(raw: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per verification run tag found in the raw log: route counts against the eight-record expectation."""
+def verify_runs(raw: DataFrame, routed: DataFrame) -> DataFrame:
+    """Per verification run tag found in the raw log: route counts against the eight-record expectation.  ``routed`` are
+    the log's routed records with their payloads, so only the few tagged ones are shuffled."""
     def found(pattern: str):
         return F.explode(F.array_distinct(F.regexp_extract_all(F.col("value"), F.lit(pattern), 1))).alias("run_tag")
 
     # A run is known by its tag and a dash; a payload cut off right after the tag belongs to it as well.
-    tagged = raw.select("partition", "offset", found(RUN_TAG.removesuffix("-"))) \
+    tagged = routed.select("route", "reason_code", found(RUN_TAG.removesuffix("-"))) \
         .join(raw.select(found(RUN_TAG)).distinct(), "run_tag", "left_semi")
-    joined = tagged.join(routes.select("partition", "offset", "route", "reason_code"), ["partition", "offset"])
-    agg = joined.groupBy("run_tag").agg(
+    agg = tagged.groupBy("run_tag").agg(
         F.count(F.lit(1)).alias("raw_count"),
         F.count_if(F.col("route") == schemas.CLEAN).cast("long").alias("clean"),
         F.count_if(F.col("route") == schemas.DLQ).cast("long").alias("dlq"),

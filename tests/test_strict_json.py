@@ -41,8 +41,8 @@ def test_event_id_counts_only_as_text(spark):
 
 def test_run_counts_payloads_cut_after_the_tag(spark):
     frame = raw(spark, ['{"event_id":"chk0000000a-late"}', '{"event_id":"chk0000000a', '{"event_id":"chk0000000b'])
-    routes = quality.quality_routes(frame)
-    assert [(row.run_tag, row.raw_count) for row in audit.verify_runs(frame, routes).collect()] == [("chk0000000a", 2)]
+    routed = quality.route_records(frame)
+    assert [(row.run_tag, row.raw_count) for row in audit.verify_runs(frame, routed).collect()] == [("chk0000000a", 2)]
 
 
 def test_numbers_keep_their_text(spark):
