@@ -21,7 +21,7 @@ from eventgate.llm.word_hashes import scramble
 from eventgate.session import materialize
 
 # Bytes of pieces that share a suffix array.
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 19
 # Different pieces of one anchor that are compared in one task.  Beyond, they are cut into single windows, each of which
 # is its own anchor, so that no group grows with the corpus.
 MOST_VARIANTS = 4096
