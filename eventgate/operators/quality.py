@@ -32,6 +32,8 @@ BUCKET = "__offset_bucket"
 PREFIX_BROADCAST_ROWS = 2_000_000
 # Arrivals of one id that are decided in a row; ids with more are spread over many tasks.
 FOLDED_ARRIVALS = 10_000
+# Offsets in one block of :func:`mark_records`; a block's list has no more entries.
+LISTED_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -336,53 +338,70 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
     at exactly the TTL the id is accepted again.  ``carry`` is an optional table of (event_id,
     accepted_at, partition, offset) holding the last accepted arrival per id from earlier input.
 
-    Most ids arrive within one TTL of their first arrival: for them the first arrival is the only
-    accepted one, found by a partial aggregation and a join (no per-id window, so a hot id is split by
-    adaptive skew handling).  The few ids that outlive the TTL are walked through in order, or, with more than
-    ``FOLDED_ARRIVALS`` arrivals, go through :func:`_chain_accepted`.
+    Only ids, times and record keys are shuffled.  Most ids arrive once and are done after one partial aggregation.  Most
+    others arrive within one TTL of their first arrival, which is then the only accepted one.  The few ids that outlive
+    the TTL are walked through in order, or, with more than ``FOLDED_ARRIVALS`` arrivals, go through
+    :func:`_chain_accepted`.
     Returns the input rows plus ``duplicate``.
     """
     ttl_us = ttl_ms * 1000
-    rows = on_time.withColumns({"__t": F.unix_micros("observed_at"), "__virtual": F.lit(False)})
+    arrivals = on_time.select("event_id", F.unix_micros("observed_at").alias("__t"), "partition", "offset",
+                              F.lit(False).alias("__virtual"))
     if carry is not None:
-        seed = carry.select("event_id", F.unix_micros("accepted_at").alias("__t"), "partition", "offset",
-                            F.lit(True).alias("__virtual"))
-        rows = rows.unionByName(seed, allowMissingColumns=True)
-    # One row per id: its first arrival and its last arrival time (partial aggregation, so a hot id
+        arrivals = arrivals.unionByName(carry.select("event_id", F.unix_micros("accepted_at").alias("__t"), "partition",
+                                                     "offset", F.lit(True).alias("__virtual")))
+    # One row per repeated id: its first arrival and its last arrival time (partial aggregation, so a hot id
     # is combined before the shuffle).  Written once: it is read by the join and by the chain check.
-    span = rows.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"),
-                                          F.count("*").alias("__arrivals"))
+    span = arrivals.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"),
+                                            F.count("*").alias("__arrivals")).where("__arrivals > 1")
     span = span.withColumn("__long", (F.col("__last") - F.col("__head.t")) >= F.lit(ttl_us))
     span = materialize(span, "dedup-span")
-    marked = rows.join(span, "event_id")
-    marked = marked.withColumn("__is_head", (F.col("partition") == F.col("__head.p"))
-                               & (F.col("offset") == F.col("__head.o")) & (F.col("__t") == F.col("__head.t")))
+    marked = arrivals.join(broadcast_if_small(span), "event_id")
+    marked = materialize(marked.withColumn("__is_head", _ordered_key() == F.col("__head")), "dedup-repeated")
 
     is_busy = F.col("__arrivals") > FOLDED_ARRIVALS
     steps = int_div(F.col("__last") - F.col("__head.t"), ttl_us) + 1
     outliving, longest_busy = span.filter("__long").agg(F.count("*"), F.max(F.when(is_busy, steps))).first()
-    duplicate = ~F.col("__is_head")
+    key = ["partition", "offset"]
+    duplicates = marked.filter("not __long and not __is_head and not __virtual").select(*key)
     if outliving:
-        long_rows = marked.filter("__long").select("event_id", "__t", "partition", "offset", "__is_head", "__arrivals")
+        long_rows = marked.filter("__long").select("event_id", "__t", *key, "__is_head", "__arrivals")
         accepted = _fold_accepted(long_rows.filter(~is_busy), ttl_us)
         if longest_busy is not None:
             busy_rows = materialize(long_rows.filter(is_busy), "dedup-long")
             accepted = accepted.unionByName(_chain_accepted(busy_rows, ttl_us, bucket_ms * 1000, int(longest_busy)))
-        accepted = materialize(accepted, "dedup-accepted").withColumn("__accepted", F.lit(True))
-        marked = marked.join(broadcast_if_small(accepted), ["partition", "offset"], "left")
-        duplicate = F.when(F.col("__long"), F.col("__accepted").isNull()).otherwise(duplicate)
-    out = marked.filter(~F.col("__virtual")).withColumn("duplicate", duplicate)
-    return out.drop("__t", "__virtual", "__head", "__long", "__last", "__is_head", "__accepted", "__arrivals")
+        accepted = materialize(accepted, "dedup-accepted")
+        duplicates = duplicates.unionByName(marked.filter("__long and not __virtual").select(*key)
+                                            .join(broadcast_if_small(accepted), key, "left_anti"))
+    return mark_records(on_time, duplicates, "duplicate")
+
+
+def mark_records(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Adds the column ``name``: whether ``listed`` holds the row's (partition, offset).
+
+    The listed offsets travel as one list per block of offsets, small enough to reach every task for some hundred million
+    records, so the rows themselves stay where they are.  Beyond that the join shuffles by block.
+    """
+    block, place = int_div(F.col("offset"), LISTED_BLOCK), F.pmod("offset", F.lit(LISTED_BLOCK)).cast("int")
+    lists = materialize(listed.groupBy("partition", block.alias("__block")).agg(F.collect_set(place).alias("__places")),
+                        "listed-records")
+    return rows.withColumn("__block", block).join(broadcast_if_small(lists), ["partition", "__block"], "left") \
+        .withColumn(name, F.coalesce(F.array_contains("__places", place), F.lit(False))).drop("__block", "__places")
 
 
 # --------------------------------------------------------------------------- routing
 
 
 def stamp_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
-                  watermark_carry: DataFrame | None = None) -> DataFrame:
-    """Validation, watermark and late flags of every raw record (the stored watermark stage)."""
+                  watermark_carry: DataFrame | None = None, payloads: bool = True) -> DataFrame:
+    """Validation, watermark and late flags of every raw record (the stored watermark stage).
+
+    Without ``payloads`` a valid record has a null ``value``: its eight fields say all that the outputs need.
+    """
     width = config.offset_bucket or choose_offset_bucket(raw)
     checked = validate_events(spread_by_offset_bucket(raw, width), config)
+    if not payloads:
+        checked = checked.withColumn("value", F.when(F.col("reason_code").isNotNull(), F.col("value")))
     return late_flags(assign_watermark(checked, config.watermark_delay_ms, width, watermark_carry,
                                        valid=F.col("reason_code").isNull()))
 
@@ -428,18 +447,19 @@ def split_routes(stamped: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
 
 def route_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
                   watermark_carry: DataFrame | None = None,
-                  dedup_carry: DataFrame | None = None) -> DataFrame:
+                  dedup_carry: DataFrame | None = None, payloads: bool = True) -> DataFrame:
     """Routes every raw record to exactly one of 'clean', 'dlq' and 'late'.
 
     Validation first (rejects never move the watermark), then lateness (late rows keep no dedup state),
     then dedup.  Output: one row per raw record with the raw columns, the parsed fields, ``event_ts``,
     ``event_ms``, ``route``, ``reason_code``, ``watermark`` and ``lateness_ms`` (set for late rows only).
+    Without ``payloads`` only records that fail validation keep their ``value``.
 
     Parsing and the watermark (one shuffle over all records) run once; their result is written to the
     shared checkpoint folder, so the rejected, late and on-time branches and the dedup read stored
-    rows instead of parsing every payload again.  The dedup adds one shuffle keyed by event id.
+    rows instead of parsing every payload again.  The dedup adds one shuffle of ids and record keys.
     """
-    routed, _ = split_routes(stamp_records(raw, config, watermark_carry), config, dedup_carry)
+    routed, _ = split_routes(stamp_records(raw, config, watermark_carry, payloads), config, dedup_carry)
     return routed
 
 

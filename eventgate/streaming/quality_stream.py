@@ -34,7 +34,7 @@ from eventgate.functions.frames import broadcast_if_small
 from eventgate.operators.quality import (DEFAULT_CONFIG, QualityConfig, quality_counters, split_routes,
                                          stamp_records)
 from eventgate.operators.records import clean_records, dead_letters, late_records
-from eventgate.session import apply_semantics, temporary_tables
+from eventgate.session import TABLE_CODEC, apply_semantics, materialize, temporary_tables
 from eventgate.streaming.state import VersionedStore, list_versions
 
 WATERMARK_STATE = StructType([StructField("partition", IntegerType()), StructField("max_event_ms", LongType()),
@@ -97,7 +97,7 @@ class StreamingQualityJob:
         apply_semantics(batch.sparkSession)
         now = self.clock()
         prev, wm, held = self.previous_state(batch_id)
-        stamped = stamp_records(batch, self.config, watermark_carry=wm)
+        stamped = stamp_records(batch, self.config, watermark_carry=wm, payloads=False)
 
         # Watermark state: greatest valid event time, latest arrival and last delivery per log partition.
         last = {"max_event_ms": F.max("max_event_ms"), "last_observed": F.max("last_observed"), "last_read": F.max("last_read")}
@@ -151,10 +151,10 @@ class StreamingQualityJob:
         spans = self._spans(prev)
         accepted = self._accepted(spans)
         if accepted is not None:
-            # Only ids of this batch can repeat in it, so only their state is shuffled with its records.
+            # Only ids of this batch can repeat in it, so only their state is looked at with its records.
             ids = stamped.where("reason_code is null").select("event_id")
             ids = broadcast_if_small(ids if held is None else ids.unionByName(held.select("event_id")))
-            accepted = accepted.join(ids, "event_id", "left_semi")
+            accepted = materialize(accepted.join(ids, "event_id", "left_semi"), "known-ids")
         routed, still_held = split_routes(stamped, self.config, accepted, held, hold_from)
         stored = self.store.write("routed", batch_id, routed)
         self.store.write("clean", batch_id, clean_records(stored))
@@ -232,7 +232,7 @@ def ensure_lake_table(spark: SparkSession, database: str, table: str, location:
     cols = ", ".join(f"{f} STRING" for f in schemas.EVENT_FIELDS)
     name = f"{database}.{table}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, segment STRING) USING parquet "
-              f"PARTITIONED BY (segment) LOCATION '{location}'")
+              f"OPTIONS (compression '{TABLE_CODEC}') PARTITIONED BY (segment) LOCATION '{location}'")
     return name
 
 

@@ -157,3 +157,14 @@ def test_route_has_no_python_udf(spark, small_dir):
     raw = read_raw_log(spark, table_path(small_dir, "raw_log"))
     plan = quality.quality_routes(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dedup_moves_no_payloads(spark):
+    """Only ids, times and keys are shuffled to find repeats; the records stay where they are, as do records without one."""
+    t0 = dt.datetime(2026, 5, 1)
+    rows = [(p, o, t0 + dt.timedelta(seconds=o), f"id{o % 3000}", "text") for p in (0, 1) for o in (0, 1, 1023, 1024, 3000, 3001)]
+    found = quality.dedup_ttl(spark.createDataFrame(rows, "partition int, offset long, observed_at timestamp, event_id string, value string"))
+    accepted = {(r["partition"], r["offset"]) for r in found.where("not duplicate").collect()}
+    assert accepted == {(0, 0), (0, 1), (0, 1023), (0, 1024)} and found.count() == 12
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
