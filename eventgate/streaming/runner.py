@@ -13,14 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventgate.session import apply_semantics
+from eventgate.session import TABLE_CODEC, apply_semantics
 
 
 def land(df: DataFrame, landing: str) -> int:
     """Writes ``df`` as new Parquet files into ``landing``; returns the number of files moved in."""
     spark = df.sparkSession
     staging = f"{landing.rstrip('/')}-staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").parquet(staging, compression=TABLE_CODEC)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = jvm.org.apache.hadoop.fs.Path(staging)

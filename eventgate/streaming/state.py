@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventgate.session import TABLE_CODEC
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,7 +54,7 @@ class VersionedStore:
         return versions[-1] if versions else None
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        df.write.mode("overwrite").parquet(self.path(name, batch_id), compression=TABLE_CODEC)
         return self.spark.read.parquet(self.path(name, batch_id))
 
     def read_version(self, name: str, batch_id: int | None, schema) -> DataFrame | None:

@@ -121,3 +121,13 @@ def test_raw_pv_uv_fails_on_malformed(spark):
     array = spark.createDataFrame([(0, 0, dt.datetime(2026, 5, 1), "[]")], schemas.RAW_SCHEMA)
     with pytest.raises(Exception, match="not a JSON object"):
         pv_uv.raw_pv_uv(array).collect()
+
+
+def test_stored_batches_are_compact(spark, small_dir):
+    """Stored batches are compressed well and keep the payloads of rejected records only."""
+    raw = read_raw_log(spark, table_path(small_dir, "raw_log"))
+    routes = stream_jobs.run_quality_stream(spark, [raw], work_dir(spark, "compact")).routes()
+    assert all(name.endswith(".zstd.parquet") for name in routes.inputFiles())
+    assert routes.where("route <> 'dlq' and value is not null").count() == 0
+    rejected = routes.where("parse_ok = false").select(*KEY, "value")
+    assert rejected.count() > 0 and rejected.exceptAll(raw.select(*KEY, "value")).count() == 0
