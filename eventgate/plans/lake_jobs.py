@@ -57,9 +57,11 @@ def backfill_late(spark: SparkSession, table: str, late: DataFrame) -> DataFrame
     return outcomes.select("partition", "offset", "event_id", "outcome")
 
 
-def landed_table(spark: SparkSession, base: str, root: str) -> tuple[str, DataFrame]:
-    """A lake table with the detail rows and the clean events of the raw log, and all routed records."""
-    routed = materialize(route_records(read_raw_log(spark, table_path(base, "raw_log"))), "routed-records")
+def landed_table(spark: SparkSession, base: str, root: str, payloads: bool = True) -> tuple[str, DataFrame]:
+    """A lake table with the detail rows and the clean events of the raw log, and all routed records.  Only dead letters keep
+    their payloads, and without ``payloads`` only those that failed validation."""
+    routed = route_records(read_raw_log(spark, table_path(base, "raw_log")), payloads=payloads)
+    routed = materialize(routed.withColumn("value", F.when(F.col("route") == schemas.DLQ, F.col("value"))), "routed-records")
     table = new_lake_table(spark, root, read_lake_events(spark, table_path(base, "lake_events")))
     append_to_lake(spark, table, routed.where(F.col("route") == schemas.CLEAN), "clean")
     return table, routed
@@ -67,7 +69,7 @@ def landed_table(spark: SparkSession, base: str, root: str) -> tuple[str, DataFr
 
 def late_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Lands the late events of the raw log in a lake table that holds the detail rows and the clean events."""
-    table, routed = landed_table(spark, base, work_dir(spark, "late-backfill"))
+    table, routed = landed_table(spark, base, work_dir(spark, "late-backfill"), payloads=False)
     return backfill_late(spark, table, routed.where(F.col("route") == schemas.LATE))
 
 
