@@ -13,6 +13,8 @@ import sequential_model as model
 from conftest import data_dir
 from eventgate import schemas
 from eventgate.operators import quality
+from eventgate.plans.quality_job import run_quality_job
+from eventgate.session import work_dir
 from eventgate.sources import read_raw_log, table_path
 
 T0 = dt.datetime(2026, 5, 1, 0, 0, 0)
@@ -163,8 +165,21 @@ def test_dedup_moves_no_payloads(spark):
     """Only ids, times and keys are shuffled to find repeats; the records stay where they are, as do records without one."""
     t0 = dt.datetime(2026, 5, 1)
     rows = [(p, o, t0 + dt.timedelta(seconds=o), f"id{o % 3000}", "text") for p in (0, 1) for o in (0, 1, 1023, 1024, 3000, 3001)]
-    found = quality.dedup_ttl(spark.createDataFrame(rows, "partition int, offset long, observed_at timestamp, event_id string, value string"))
+    records = spark.createDataFrame(rows, "partition int, offset long, observed_at timestamp, event_id string, value string")
+    found = quality.dedup_ttl(records)
     accepted = {(r["partition"], r["offset"]) for r in found.where("not duplicate").collect()}
     assert accepted == {(0, 0), (0, 1), (0, 1023), (0, 1024)} and found.count() == 12
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.dedup_ttl(records)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_stored_routes_are_compact(spark, small_dir):
+    """The job's outputs are compressed well, and only rejected records keep their payloads."""
+    outputs = run_quality_job(read_raw_log(spark, table_path(small_dir, "raw_log")), work_dir(spark, "compact-routes"))
+    routed = outputs.read(spark, "routed")
+    assert all(name.endswith(".zstd.parquet") for name in routed.inputFiles())
+    assert routed.where("route <> 'dlq' and value is not null").count() == 0
