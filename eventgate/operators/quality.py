@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
-from eventgate.functions.columns import number_as_written
+from eventgate.functions.columns import is_compact_object, json_texts, number_as_written
 from eventgate.functions.frames import broadcast_if_small, compute_once, with_json_object
 from eventgate.session import apply_semantics, materialize
 
@@ -75,13 +75,19 @@ def parse_events(raw: DataFrame) -> DataFrame:
     All other input columns are kept.
     """
     apply_semantics(raw.sparkSession)
-    staged = with_json_object(raw, "value", "__json")
-    value, parsed = F.col("value"), F.col("__json")
+    # Most producers write compact objects of texts.  Reading these takes a fraction of the time of a variant, and all steps
+    # from here to the last one are null for them.
+    staged = compute_once(raw, {"__texts": json_texts(F.col("value"), FIELDS)})
+    compact = is_compact_object(F.col("value"), F.col("__texts"), FIELDS)
+    staged = compute_once(staged, {"__plain": F.when(compact, F.col("__texts"))}).drop("__texts")
+    staged = with_json_object(staged.withColumn("__text", F.when(F.col("__plain").isNull(), F.col("value"))), "__text", "__json")
+    text, parsed, plain = F.col("__text"), F.col("__json"), F.col("__plain")
     staged = compute_once(staged, {f: F.try_variant_get(parsed, f"$.{f}", "string") for f in FIELDS})
     ok = parsed.isNotNull() & ~reduce(Column.__or__, [_is_container(parsed, f) for f in FIELDS])
-    staged = compute_once(staged, {"parse_ok": ok})
-    texts = {f: F.when(F.col("parse_ok"), number_as_written(value, parsed, f, F.col(f))) for f in FIELDS}
-    return compute_once(staged, texts).drop("__json")
+    staged = compute_once(staged, {"parse_ok": plain.isNotNull() | ok})
+    written = F.struct(*[number_as_written(text, parsed, f, F.col(f)).alias(f) for f in FIELDS])
+    staged = compute_once(staged, {"__event": F.coalesce(plain, F.when(F.col("parse_ok"), written))})
+    return staged.withColumns({f: F.col("__event")[f] for f in FIELDS}).drop("__plain", "__text", "__json", "__event")
 
 
 # --------------------------------------------------------------------------- single checks
@@ -139,7 +145,9 @@ def first_failure(instant: Column, config: QualityConfig = DEFAULT_CONFIG) -> Co
     chain = F.when(F.lit(False), F.lit(""))
     for f in FIELDS:
         chain = chain.when(is_blank(F.col(f)), F.lit(schemas.MISSING_REQUIRED_FIELD))
-        chain = chain.when(utf16_length(F.col(f)) > config.max_length, F.lit(schemas.FIELD_TOO_LONG))
+        # A text has no more UTF-16 units than bytes, and those need no counting.
+        too_long = (F.octet_length(f) > config.max_length) & (utf16_length(F.col(f)) > config.max_length)
+        chain = chain.when(too_long, F.lit(schemas.FIELD_TOO_LONG))
     return chain.when(bad_event_type(config.allowed_types), F.lit(schemas.INVALID_EVENT_TYPE)) \
         .when(instant.isNull(), F.lit(schemas.INVALID_EVENT_TIME))
 

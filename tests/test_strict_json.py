@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from eventgate import schemas
+from eventgate.functions import columns
 from eventgate.functions.frames import with_json_object
 from eventgate.operators import audit, quality, records
 from eventgate.streaming import pv_uv
@@ -60,3 +61,19 @@ def test_payloads_are_parsed_once(spark):
     for plan in plans:
         optimized = plan._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.lower().count("parsejson") == 1
+
+
+def test_compact_objects_are_told_from_all_others(spark):
+    def event(first: str) -> str:
+        return f'{{"event_id":{first},' + ",".join(f'"{field}":"x"' for field in schemas.EVENT_FIELDS[1:]) + "}"
+
+    # Made up for the test: compact events, then events that differ from them in one place.
+    compact = ['"a"', '""', '"\u00e9\u3000"']
+    others = {r'"a\"b"': 'a"b', r'"\u0041"': "A", "1.50": "1.50", "null": None, '"a","event_id":"b"': "b", ' "a"': "a"}
+    frame = raw(spark, [event(text) for text in [*compact, *others]] + [event('"a"') + "x", event('"a"')[:-1], event("'a'")])
+    texts = columns.json_texts(frame["value"], schemas.EVENT_FIELDS)
+    found = frame.where(columns.is_compact_object(frame["value"], texts, schemas.EVENT_FIELDS))
+    assert {row.offset for row in found.collect()} == {0, 1, 2}
+    parsed = sorted(quality.parse_events(frame).collect(), key=lambda row: row.offset)
+    assert [row.parse_ok for row in parsed] == [True] * 9 + [False] * 3
+    assert [row.event_id for row in parsed] == ["a", "", "\u00e9\u3000", *others.values(), None, None, None]
