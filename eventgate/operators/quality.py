@@ -87,7 +87,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
     staged = compute_once(staged, {"parse_ok": plain.isNotNull() | ok})
     written = F.struct(*[number_as_written(text, parsed, f, F.col(f)).alias(f) for f in FIELDS])
     staged = compute_once(staged, {"__event": F.coalesce(plain, F.when(F.col("parse_ok"), written))})
-    return staged.withColumns({f: F.col("__event")[f] for f in FIELDS}).drop("__plain", "__text", "__json", "__event")
+    return staged.select(*[name for name in raw.columns if name not in (*FIELDS, "parse_ok")], "parse_ok", "__event.*")
 
 
 # --------------------------------------------------------------------------- single checks
