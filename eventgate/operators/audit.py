@@ -7,6 +7,8 @@ checks are grouped by the run tag.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,20 +89,25 @@ def filter_run(raw: DataFrame, tag: str) -> DataFrame:
 
 
 def reconcile_routes(raw: DataFrame, clean: DataFrame, dlq: DataFrame, late: DataFrame) -> DataFrame:
-    """raw = clean + dlq + late, and every raw (partition, offset) is in exactly one output."""
-    key = ["partition", "offset"]
-    tagged = (raw.select(*key, F.lit("raw").alias("__src"))
-              .unionByName(clean.select(*key, F.lit(schemas.CLEAN).alias("__src")))
-              .unionByName(dlq.select(*key, F.lit(schemas.DLQ).alias("__src")))
-              .unionByName(late.select(*key, F.lit(schemas.LATE).alias("__src"))))
+    """raw = clean + dlq + late, and every raw (partition, offset) is in exactly one output.
+
+    Offsets are compared as bitmaps of whole blocks, which are combined before they are shuffled.  A bitmap with fewer bits
+    than records hides a repeat.
+    """
+    sources = {"raw": raw, schemas.CLEAN: clean, schemas.DLQ: dlq, schemas.LATE: late}
+    tagged = reduce(DataFrame.unionByName, [
+        rows.select("partition", "offset", F.lit(name).alias("__src")) for name, rows in sources.items()])
+    place, is_raw = F.coalesce(F.bitmap_bit_position("offset"), F.lit(0)), F.col("__src") == "raw"
     names = [("raw", "raw"), (schemas.CLEAN, "clean"), (schemas.DLQ, "dlq"), (schemas.LATE, "late")]
-    per_key = tagged.groupBy(*key).agg(*[F.count_if(F.col("__src") == s).alias(n) for s, n in names])
-    totals = per_key.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for _, n in names],
-                         F.count_if((F.col("raw") != 1) | (F.col("clean") + F.col("dlq") + F.col("late") != 1))
-                         .alias("__broken"))
-    return totals.select("raw", "clean", "dlq", "late",
-                         ((F.col("raw") == F.col("clean") + F.col("dlq") + F.col("late"))
-                          & (F.col("__broken") == 0)).alias("ok"))
+    blocks = tagged.groupBy("partition", F.bitmap_bucket_number("offset").alias("__block")).agg(
+        *[F.count_if(F.col("__src") == source).alias(name) for source, name in names],
+        F.bitmap_construct_agg(F.when(is_raw, place)).alias("__in"),
+        F.bitmap_construct_agg(F.when(~is_raw, place)).alias("__out"))
+    routed = F.col("clean") + F.col("dlq") + F.col("late")
+    whole = (F.col("__in") == F.col("__out")) & (F.bitmap_count("__in") == F.col("raw")) & (F.bitmap_count("__out") == routed)
+    totals = blocks.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for _, name in names],
+                        F.count_if(~whole).alias("__broken"))
+    return totals.select("raw", "clean", "dlq", "late", ((F.col("raw") == routed) & (F.col("__broken") == 0)).alias("ok"))
 
 
 def reason_counts(dlq: DataFrame, expected=schemas.REASON_CODES) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -121,3 +122,17 @@ def test_backlog_counts_by_offset(spark):
     assert {tuple(row) for row in audit.consumer_backlog(positions, log).collect()} == {
         ("a", "t", 0, 200_003, 199_998, 3, True, False), ("b", "t", 0, 200_003, 200_000, 5, True, False),
         ("a", "t", 1, 200_003, 1, 0, True, True), ("a", "t", 7, 4, None, 0, False, False), ("b", "t", 7, 4, 3, 0, False, False)}
+
+
+def test_outputs_are_reconciled_by_blocks_of_offsets(spark):
+    def keys(*offsets):
+        return spark.createDataFrame([(0, offset) for offset in offsets], "partition int, offset long")
+
+    far = 1 << 40
+    raw, none = keys(-3, 0, 1, 32768, 32769, far), keys()
+    whole = audit.reconcile_routes(raw, keys(-3, far), keys(0, 32769), keys(1, 32768))
+    assert tuple(whole.first()) == (6, 2, 2, 2, True)
+    assert not audit.reconcile_routes(raw, keys(-3, 0, 1, 32768, 32769), none, keys(1)).first().ok
+    assert not audit.reconcile_routes(keys(1, 1, 2), keys(1, 2), none, keys(2)).first().ok
+    # No shuffle moves single offsets.
+    assert not re.search(r"hashpartitioning\([^)]*offset#", whole._jdf.queryExecution().toString())
