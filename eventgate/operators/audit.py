@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from eventgate import schemas
 from eventgate.functions import int_div
-from eventgate.functions.frames import broadcast_if_small, combine_rows, compute_once, with_json_object
+from eventgate.functions.frames import broadcast_if_small, combine_rows, compute_once, repeated_rows, with_json_object
 from eventgate.operators.quality import DEFAULT_CONFIG
+from eventgate.session import materialize
 
 # Verification runs tag their event ids as chk + 8 lower-case hex digits + '-' + suffix.
 RUN_TAG = r"(chk[0-9a-f]{8})-"
@@ -145,16 +146,21 @@ def audit_raw_ids(raw: DataFrame) -> DataFrame:
     return agg.withColumn("identical", F.col("distinct_payloads") == 1)
 
 
-def redelivery_gaps(raw: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms, bucket_ms: int = 60 * 60 * 1000) -> DataFrame:
+def redelivery_gaps(raw: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms, bucket_ms: int = 60 * 60 * 1000,
+                    store_ids: bool = False) -> DataFrame:
     """Per event id delivered more than once, the times between neighbouring copies, split into gaps below the dedup time
     limit and gaps of that length or more.
 
     Copies are lined up inside time buckets, so an id with a large part of all records is spread over many tasks.  The
     gap from one bucket to the next is found between the buckets' last and first copies.
+
+    With ``store_ids``, for large logs, the traced ids are written first, and those delivered once are left out before any
+    copies are lined up.
     """
-    time = F.unix_micros("observed_at")
-    copies = trace_event_id(raw).where("event_id is not null").select(
-        "event_id", time.alias("at"), int_div(time, 1000 * bucket_ms).alias("bucket"))
+    traced = trace_event_id(raw).where("event_id is not null").select("event_id", F.unix_micros("observed_at").alias("at"))
+    if store_ids:
+        traced = repeated_rows(materialize(traced, "traced-ids"), "event_id")
+    copies = traced.withColumn("bucket", int_div(F.col("at"), 1000 * bucket_ms))
     inside = Window.partitionBy("event_id", "bucket").orderBy("at")
     gap, within = F.col("gap"), F.col("gap") < F.lit(1000 * ttl_ms)
     kinds = {"within": within, "beyond": ~within}

@@ -138,7 +138,7 @@ def audit_raw_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redelivery_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return audit.redelivery_gaps(_raw(spark, base))
+    return audit.redelivery_gaps(_raw(spark, base), store_ids=True)
 
 
 def audit_landed_ids(spark: SparkSession, base: str) -> DataFrame:

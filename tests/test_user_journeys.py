@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import random
 
+from eventgate.functions.frames import repeated_rows
 from eventgate.operators import audit, traffic, user_journeys
 
 T0 = dt.datetime(2026, 5, 1)
@@ -100,6 +101,14 @@ def test_redelivery_gaps(spark):
                 expected[name] = (len(each), *[value for kind in kinds for value in (
                     len(kind), min(kind, default=None), max(kind, default=None))])
         assert {row[0]: tuple(row)[1:] for row in audit.redelivery_gaps(raw, ttl).collect()} == expected
+        assert {row[0]: tuple(row)[1:] for row in audit.redelivery_gaps(raw, ttl, store_ids=True).collect()} == expected
+
+
+def test_ids_delivered_once_are_left_out_before_copies_are_lined_up(spark):
+    # Ids made up for the test.
+    rows = [("a", 1), ("b", 2), ("a", 3), ("c", 4), (None, 5), ("d", 6), ("d", 6)]
+    found = repeated_rows(spark.createDataFrame(rows, "event_id string, at long"), "event_id")
+    assert sorted(map(tuple, found.collect())) == [("a", 1), ("a", 3), ("d", 6), ("d", 6)]
 
 
 def test_sessions(spark):
