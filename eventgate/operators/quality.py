@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from eventgate import schemas
 from eventgate.functions import epoch_ms, int_div, is_blank, strict_instant, utf16_length
 from eventgate.functions.columns import is_compact_object, json_texts, number_as_written
-from eventgate.functions.frames import broadcast_if_small, compute_once, with_json_object
+from eventgate.functions.frames import broadcast_if_small, compute_once, repeated_rows, with_json_object
 from eventgate.session import apply_semantics, materialize
 
 FIELDS = schemas.EVENT_FIELDS
@@ -30,6 +30,8 @@ KEY = ["partition", "offset"]
 BUCKET = "__offset_bucket"
 # Largest table of per-bucket watermark prefixes that is broadcast (three longs a row, so about 50 MB).
 PREFIX_BROADCAST_ROWS = 2_000_000
+# Records that one task parses: no fewer when the log is short, no more when it is long.
+TASK_ROWS = (1 << 12, 1 << 20)
 # Arrivals of one id that are decided in a row; ids with more are spread over many tasks.
 FOLDED_ARRIVALS = 10_000
 # Offsets in one block of :func:`mark_records`; a block's list has no more entries.
@@ -211,15 +213,15 @@ def assign_watermark(rows: DataFrame, delay_ms: int = DEFAULT_CONFIG.watermark_d
 
 
 def choose_offset_bucket(raw: DataFrame, smallest: int = 1 << 12, largest: int = 1 << 20) -> int:
-    """A power-of-two bucket width giving about four buckets per task slot, within [smallest, largest].
+    """A power-of-two bucket width giving about 16 buckets per task slot, within [smallest, largest].
 
-    Small inputs get narrow buckets, so that every core parses records; large inputs get wide ones,
+    Small inputs get narrow buckets, so that every core parses an equal share of the records; large inputs get wide ones,
     so that the table of per-bucket prefixes stays small enough to broadcast (at most a few hundred
     thousand buckets however large the log).  Counting a Parquet scan reads only file metadata.
     """
     rows = raw.count()
     slots = max(1, raw.sparkSession.sparkContext.defaultParallelism)
-    want = max(1, rows // (4 * slots))
+    want = max(1, rows // (16 * slots))
     width = smallest
     while width < want and width < largest:
         width <<= 1
@@ -227,15 +229,18 @@ def choose_offset_bucket(raw: DataFrame, smallest: int = 1 << 12, largest: int =
 
 
 def spread_by_offset_bucket(raw: DataFrame, offset_bucket: int | None = None) -> DataFrame:
-    """Hash-distributes raw records by (log partition, offset bucket) before they are parsed.
+    """Distributes raw records by ranges of (log partition, offset bucket), of about equal size, before they are parsed.
 
     The watermark window needs exactly this distribution, so the plan has a single exchange, it moves
-    the compact raw payloads rather than parsed rows, and parsing runs in as many tasks as there are
-    buckets instead of one task per input file split.
+    the compact raw payloads rather than parsed rows, and parsing runs in about four tasks per task slot
+    instead of one task per input file split.  Their number is fixed, as parsing costs more than the size
+    of the payloads tells when small partitions are merged.
     """
     offset_bucket = offset_bucket or choose_offset_bucket(raw)
     with_bucket = raw.withColumn(BUCKET, int_div(F.col("offset"), offset_bucket))
-    return with_bucket.repartition("partition", BUCKET)
+    rows, (fewest, most) = raw.count(), TASK_ROWS
+    tasks = max(1, min(4 * raw.sparkSession.sparkContext.defaultParallelism, rows // fewest), rows // most)
+    return with_bucket.repartitionByRange(tasks, "partition", BUCKET)
 
 
 def late_flags(df: DataFrame) -> DataFrame:
@@ -339,18 +344,25 @@ def _fold_accepted(long_rows: DataFrame, ttl_us: int) -> DataFrame:
 def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
               carry: DataFrame | None = None,
               bucket_ms: int = DEFAULT_CONFIG.dedup_bucket_ms) -> DataFrame:
-    """Marks repeats of an event id that arrive within ``ttl_ms`` of its last *accepted* arrival.
+    """The input rows plus ``duplicate``: whether :func:`find_duplicates` lists the record."""
+    return mark_records(on_time, find_duplicates(on_time, ttl_ms, carry, bucket_ms), "duplicate")
+
+
+def find_duplicates(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
+                    carry: DataFrame | None = None,
+                    bucket_ms: int = DEFAULT_CONFIG.dedup_bucket_ms) -> DataFrame:
+    """Finds repeats of an event id that arrive within ``ttl_ms`` of its last *accepted* arrival.
 
     Arrival order is (observed_at, partition, offset).  A record is accepted when no earlier accepted
     record of the same id lies less than the TTL before it; duplicates do not extend the window, and
     at exactly the TTL the id is accepted again.  ``carry`` is an optional table of (event_id,
     accepted_at, partition, offset) holding the last accepted arrival per id from earlier input.
 
-    Only ids, times and record keys are shuffled.  Most ids arrive once and are done after one partial aggregation.  Most
-    others arrive within one TTL of their first arrival, which is then the only accepted one.  The few ids that outlive
+    Most ids arrive once and are done after their hashes are counted.  Of the others, only ids, times and record keys are
+    shuffled.  Most of them arrive within one TTL of their first arrival, which is then the only accepted one.  The few ids that outlive
     the TTL are walked through in order, or, with more than ``FOLDED_ARRIVALS`` arrivals, go through
     :func:`_chain_accepted`.
-    Returns the input rows plus ``duplicate``.
+    Returns the (partition, offset) of every repeat.
     """
     ttl_us = ttl_ms * 1000
     arrivals = on_time.select("event_id", F.unix_micros("observed_at").alias("__t"), "partition", "offset",
@@ -358,6 +370,7 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
     if carry is not None:
         arrivals = arrivals.unionByName(carry.select("event_id", F.unix_micros("accepted_at").alias("__t"), "partition",
                                                      "offset", F.lit(True).alias("__virtual")))
+    arrivals = materialize(repeated_rows(arrivals, "event_id"), "repeated-arrivals")
     # One row per repeated id: its first arrival and its last arrival time (partial aggregation, so a hot id
     # is combined before the shuffle).  Written once: it is read by the join and by the chain check.
     span = arrivals.groupBy("event_id").agg(F.min(_ordered_key()).alias("__head"), F.max("__t").alias("__last"),
@@ -381,7 +394,7 @@ def dedup_ttl(on_time: DataFrame, ttl_ms: int = DEFAULT_CONFIG.dedup_ttl_ms,
         accepted = materialize(accepted, "dedup-accepted")
         duplicates = duplicates.unionByName(marked.filter("__long and not __virtual").select(*key)
                                             .join(broadcast_if_small(accepted), key, "left_anti"))
-    return mark_records(on_time, duplicates, "duplicate")
+    return duplicates
 
 
 def mark_records(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
@@ -430,27 +443,28 @@ def split_routes(stamped: DataFrame, config: QualityConfig = DEFAULT_CONFIG,
     another log partition that is read later may still precede them in arrival order.  Rejected and
     late records never wait.
     """
-    is_valid = F.col("reason_code").isNull()
-    none = F.lit(None).cast("long")
-    rejected = stamped.filter(~is_valid).withColumns({"event_ms": none, "watermark": none, "lateness_ms": none})
-    rejected = rejected.select(*ROUTED_BASE).withColumn("route", F.lit(schemas.DLQ))
-    late = stamped.filter(is_valid & F.col("late")).select(*ROUTED_BASE).withColumn("route", F.lit(schemas.LATE))
-    on_time = stamped.filter(is_valid & ~F.col("late")).select(*ROUTED_BASE)
+    records = stamped.select(*ROUTED_BASE, "late")
     if held is not None:
-        on_time = on_time.unionByName(held.select(*ROUTED_BASE))
-    deduped = dedup_ttl(on_time, config.dedup_ttl_ms, dedup_carry, config.dedup_bucket_ms)
-    out_on_time = deduped.withColumns({
-        "route": F.when(F.col("duplicate"), F.lit(schemas.DLQ)).otherwise(F.lit(schemas.CLEAN)),
-        "reason_code": F.when(F.col("duplicate"), F.lit(schemas.DUPLICATE_EVENT)),
-        "watermark": none,
-        "lateness_ms": none,
-    }).select(*ROUTED_BASE, "route")
+        records = records.unionByName(held.select(*ROUTED_BASE).withColumn("late", F.lit(False)))
+    is_valid, is_late = F.col("reason_code").isNull(), F.col("late")
+    in_time = is_valid & ~is_late
+    on_time = records.filter(in_time).drop("late")
+    duplicates = find_duplicates(on_time, config.dedup_ttl_ms, dedup_carry, config.dedup_bucket_ms)
     still_held = None
     if hold_from is not None:
         cut = F.lit(hold_from).cast("timestamp")
-        out_on_time = out_on_time.filter(F.col("observed_at") < cut)
+        records = records.filter(~in_time | (F.col("observed_at") < cut))
         still_held = on_time.filter(F.col("observed_at") >= cut)
-    return rejected.unionByName(late).unionByName(out_on_time), still_held
+    repeated = in_time & F.col("duplicate")
+    # One pass over the records, whatever their route.
+    routed = mark_records(records, duplicates, "duplicate").withColumns({
+        "route": F.when(~is_valid | repeated, schemas.DLQ).when(is_late, schemas.LATE).otherwise(schemas.CLEAN),
+        "reason_code": F.when(repeated, schemas.DUPLICATE_EVENT).otherwise(F.col("reason_code")),
+        "event_ms": F.when(is_valid, F.col("event_ms")),
+        "watermark": F.when(is_valid & is_late, F.col("watermark")),
+        "lateness_ms": F.when(is_valid & is_late, F.col("lateness_ms")),
+    })
+    return routed.select(*ROUTED_BASE, "route"), still_held
 
 
 def route_records(raw: DataFrame, config: QualityConfig = DEFAULT_CONFIG,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventgate import schemas
 from eventgate.operators import corrections
 from eventgate.operators.quality import QualityConfig, route_records, validate_events
+from eventgate.operators.records import encoded_event
 from eventgate.session import materialize, temporary_tables, work_dir
 from eventgate.sources import read_lake_events, read_raw_log, table_path
 from eventgate.streaming.quality_stream import append_to_lake, ensure_lake_table, read_lake_table
@@ -57,11 +58,10 @@ def backfill_late(spark: SparkSession, table: str, late: DataFrame) -> DataFrame
     return outcomes.select("partition", "offset", "event_id", "outcome")
 
 
-def landed_table(spark: SparkSession, base: str, root: str, payloads: bool = True) -> tuple[str, DataFrame]:
-    """A lake table with the detail rows and the clean events of the raw log, and all routed records.  Only dead letters keep
-    their payloads, and without ``payloads`` only those that failed validation."""
-    routed = route_records(read_raw_log(spark, table_path(base, "raw_log")), payloads=payloads)
-    routed = materialize(routed.withColumn("value", F.when(F.col("route") == schemas.DLQ, F.col("value"))), "routed-records")
+def landed_table(spark: SparkSession, base: str, root: str) -> tuple[str, DataFrame]:
+    """A lake table with the detail rows and the clean events of the raw log, and all routed records.  Only records that failed
+    validation keep their payloads."""
+    routed = materialize(route_records(read_raw_log(spark, table_path(base, "raw_log")), payloads=False), "routed-records")
     table = new_lake_table(spark, root, read_lake_events(spark, table_path(base, "lake_events")))
     append_to_lake(spark, table, routed.where(F.col("route") == schemas.CLEAN), "clean")
     return table, routed
@@ -69,7 +69,7 @@ def landed_table(spark: SparkSession, base: str, root: str, payloads: bool = Tru
 
 def late_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Lands the late events of the raw log in a lake table that holds the detail rows and the clean events."""
-    table, routed = landed_table(spark, base, work_dir(spark, "late-backfill"), payloads=False)
+    table, routed = landed_table(spark, base, work_dir(spark, "late-backfill"))
     return backfill_late(spark, table, routed.where(F.col("route") == schemas.LATE))
 
 
@@ -94,5 +94,8 @@ def dead_letter_replay(spark: SparkSession, base: str, allowed_types=(*schemas.A
     """Replays the dead letters of the raw log after more event types were allowed."""
     root = work_dir(spark, "dead-letter-replay")
     table, routed = landed_table(spark, base, root)
-    return replay_dead_letters(spark, table, routed.where(F.col("route") == schemas.DLQ), f"{root}/rejected",
+    # A duplicate is a valid event, which its dead letter holds encoded anew.
+    payload = F.when(F.col("reason_code") == schemas.DUPLICATE_EVENT, encoded_event()).otherwise(F.col("value"))
+    letters = routed.where(F.col("route") == schemas.DLQ).withColumn("value", payload)
+    return replay_dead_letters(spark, table, letters, f"{root}/rejected",
                                QualityConfig(allowed_types=tuple(allowed_types)))

@@ -102,3 +102,21 @@ def test_dead_letters_land_once_after_the_rules_changed(spark):
     again = lake_jobs.replay_dead_letters(spark, table, table_rows, f"{root}/rejected", config)
     assert {row["outcome"] for row in again.collect()} == {"already_landed", "rejected"}
     assert read_lake_table(spark, table).count() == 2
+
+
+def test_duplicates_are_replayed_from_their_fields(spark, tmp_path):
+    """Payloads of valid events are not stored; a missing payload stays missing."""
+    import json
+
+    def payload(name, kind="view"):
+        return json.dumps(dict(zip(schemas.EVENT_FIELDS, event(name, event_type=kind, event_time="2026-05-01T00:00:00Z"))))
+
+    values = [payload('a "quoted" id'), payload('a "quoted" id'), payload("b", "refund"), None]
+    rows = [(0, i, T0 + dt.timedelta(seconds=i), value) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, schemas.RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_log.parquet")
+    spark.createDataFrame([event("old")], schemas.EVENT_SCHEMA).write.parquet(f"{tmp_path}/lake_events.parquet")
+    _, routed = lake_jobs.landed_table(spark, str(tmp_path), work_dir(spark, "landed-test"))
+    assert {row["offset"] for row in routed.where("value is not null").collect()} == {2}
+    assert sorted(map(tuple, lake_jobs.dead_letter_replay(spark, str(tmp_path)).collect())) == [
+        (0, 1, 'a "quoted" id', "DUPLICATE_EVENT", None, "already_landed"), (0, 2, "b", "INVALID_EVENT_TYPE", None, "recovered"),
+        (0, 3, None, "MALFORMED_JSON", "MALFORMED_JSON", "rejected")]

@@ -183,3 +183,11 @@ def test_stored_routes_are_compact(spark, small_dir):
     routed = outputs.read(spark, "routed")
     assert all(name.endswith(".zstd.parquet") for name in routed.inputFiles())
     assert routed.where("route <> 'dlq' and value is not null").count() == 0
+
+
+def test_records_are_dealt_out_evenly_for_parsing(spark):
+    """No task parses much more than its share, whatever log partition its records are from."""
+    rows = spark.range(160_000).select((F.col("id") % 2).cast("int").alias("partition"), F.expr("id div 2").alias("offset"))
+    dealt = quality.spread_by_offset_bucket(rows).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in dealt.collect()]
+    assert sum(sizes) == 160_000 and len(sizes) > 8 and max(sizes) <= 2 * 160_000 / len(sizes)
