@@ -30,7 +30,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                TimestampType)
 
 from eventgate import schemas
-from eventgate.functions.frames import broadcast_if_small
+from eventgate.functions.frames import BROADCAST_ROW_LIMIT
 from eventgate.operators.quality import (DEFAULT_CONFIG, QualityConfig, quality_counters, split_routes,
                                          stamp_records)
 from eventgate.operators.records import clean_records, dead_letters, late_records
@@ -139,22 +139,29 @@ class StreamingQualityJob:
         """Batches with accepted arrivals that may still block a repeat (one row a batch within the time limit)."""
         return [] if version is None else self.store.read_version("state_dedup_spans", version, DEDUP_SPANS).collect()
 
-    def _accepted(self, spans: list) -> DataFrame | None:
-        """Last accepted arrival of each id in the given batches."""
+    def _accepted(self, spans: list, arrivals: DataFrame) -> DataFrame | None:
+        """Last accepted arrival of each id in the given batches, where it may block one of ``arrivals``."""
         if not spans:
             return None
+        count, first = arrivals.agg(F.count("*"), F.min(F.unix_micros("observed_at"))).first()
+        if not count:
+            return None
         stored = self.spark.read.schema(DEDUP_STATE).parquet(*[self.store.path("state_dedup", row["version"]) for row in spans])
+        # What lies a whole time limit before the first of the arrivals blocks none of them.
+        stored = stored.where(F.col("accepted_at") > F.timestamp_micros(F.lit(first - 1000 * self.config.dedup_ttl_ms)))
+        if count <= BROADCAST_ROW_LIMIT:
+            # A small batch looks only at the state of its own ids.
+            stored = stored.join(F.broadcast(arrivals.select("event_id")), "event_id", "left_semi")
         last = F.max(F.struct("accepted_at", "partition", "offset"))
-        return stored.groupBy("event_id").agg(last.alias("s")).select("event_id", "s.accepted_at", "s.partition", "s.offset")
+        last_ones = stored.groupBy("event_id").agg(last.alias("s"))
+        return materialize(last_ones.select("event_id", "s.accepted_at", "s.partition", "s.offset"), "known-ids")
 
     def _route_and_commit(self, stamped: DataFrame, batch_id: int, prev, held, hold_from, horizon) -> None:
         spans = self._spans(prev)
-        accepted = self._accepted(spans)
-        if accepted is not None:
-            # Only ids of this batch can repeat in it, so only their state is looked at with its records.
-            ids = stamped.where("reason_code is null").select("event_id")
-            ids = broadcast_if_small(ids if held is None else ids.unionByName(held.select("event_id")))
-            accepted = materialize(accepted.join(ids, "event_id", "left_semi"), "known-ids")
+        arrivals = stamped.where("reason_code is null and not late").select("event_id", "observed_at")
+        if held is not None:
+            arrivals = arrivals.unionByName(held.select("event_id", "observed_at"))
+        accepted = self._accepted(spans, arrivals)
         routed, still_held = split_routes(stamped, self.config, accepted, held, hold_from)
         stored = self.store.write("routed", batch_id, routed)
         self.store.write("clean", batch_id, clean_records(stored))

@@ -62,5 +62,6 @@ def arrival_slices(raw: DataFrame, pieces: int) -> list[DataFrame]:
         return []
     lo, hi = bounds
     width = max(1, (hi - lo) // pieces + 1)
-    t = F.unix_micros("observed_at")
-    return [raw.filter((t >= F.lit(lo + i * width)) & (t < F.lit(lo + (i + 1) * width))) for i in range(pieces)]
+    # Compared as timestamps, so that a scan skips the parts of a file that lie outside a slice.
+    bounds = [F.timestamp_micros(F.lit(lo + i * width)) for i in range(pieces + 1)]
+    return [raw.filter((F.col("observed_at") >= start) & (F.col("observed_at") < end)) for start, end in zip(bounds, bounds[1:])]

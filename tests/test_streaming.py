@@ -68,6 +68,22 @@ def test_silent_partition_holds_nothing_back(spark):
     assert job.routes().where("route = 'clean'").count() == 21
 
 
+def test_only_state_within_the_time_limit_is_read(spark):
+    """Of the ids accepted earlier, those that can no longer block a repeat stay where they are."""
+    t0 = dt.datetime(2026, 5, 1)
+    body = ('{"event_id":"e%d","user_id":"u","product_id":"p","event_type":"view",'
+            '"event_time":"%sZ","channel":"web","device_type":"ios","page_id":"home"}')
+    times = [t0 + dt.timedelta(hours=12 * i) for i in range(6)]
+    rows = [(0, i, time, body % (i, time.isoformat())) for i, time in enumerate(times)]
+    job = StreamingQualityJob(spark, work_dir(spark, "old-state"), idle_ms=0)
+    job.process_batch(spark.createDataFrame(rows, schemas.RAW_SCHEMA), 0)
+    job.finish()
+    arrivals = spark.createDataFrame([(f"e{i}", times[5]) for i in range(6)], "event_id string, observed_at timestamp")
+    known = job._accepted(job._spans(job.store.last_committed()), arrivals)
+    # Exactly at the time limit an id is accepted again.
+    assert sorted(row["event_id"] for row in known.collect()) == ["e4", "e5"]
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     raw = read_raw_log(spark, table_path(small_dir, "raw_log"))
     root = work_dir(spark, "replay")
