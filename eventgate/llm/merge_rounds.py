@@ -25,14 +25,15 @@ class MergePairs:
         for side in sides.T:
             self.hasty[side[rank[self.result] <= rank[side]]] = True
 
-    def made(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The symbol that each symbol makes with the next one, or -1."""
-        made = np.full(len(symbols), -1, np.int32)
-        at = np.flatnonzero(~last)
-        if len(at) and len(self.keys):
-            keys = symbols[at].astype(np.int64) * self.size + symbols[at + 1]
+    def made(self, symbols: np.ndarray, last: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the symbols at the places ``at`` make with the next ones, or -1."""
+        made = np.full(len(at), -1, np.int32)
+        paired = np.flatnonzero(~last[at])
+        if len(paired) and len(self.keys):
+            left = at[paired]
+            keys = symbols[left].astype(np.int64) * self.size + symbols[left + 1]
             place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            made[at] = np.where(self.keys[place] == keys, self.result[place], -1)
+            made[paired] = np.where(self.keys[place] == keys, self.result[place], -1)
         return made
 
     def merge(self, symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +43,8 @@ class MergePairs:
         done_at, done = [place[:0]], [symbols[:0]]
         last = last.copy()
         symbols = symbols.copy()
+        made = self.made(symbols, last, place)
         while len(symbols):
-            made = self.made(symbols, last)
             ranks = np.where(made < 0, NO_PAIR, self.rank[made])
             first = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
             sizes = np.diff(first, append=len(symbols))
@@ -68,7 +69,14 @@ class MergePairs:
             last[at] = last[at + 1]
             keep = ~finished
             keep[at + 1] = False
-            symbols, last, place = symbols[keep], last[keep], place[keep]
+            # Only a merged symbol and the one before it have a new neighbour.
+            changed = np.zeros(len(symbols) + 1, bool)
+            changed[at] = True
+            changed = changed[:-1][keep]
+            changed[:-1] |= changed[1:]
+            symbols, last, place, made = symbols[keep], last[keep], place[keep], made[keep]
+            changed = np.flatnonzero(changed)
+            made[changed] = self.made(symbols, last, changed)
         at = np.concatenate(done_at)
         order = np.argsort(at, kind="stable")
         return at[order], np.concatenate(done)[order]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventgate.llm.batches import text_slices, texts_of
-from eventgate.llm.word_tokens import WordEncoder, read_word_tokenizer
+from eventgate.llm.word_tokens import load_encoder, read_word_tokenizer
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -30,9 +30,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        encoder = WordEncoder(shipped.value, len)
+        encoder = load_encoder(shipped.value)
         for batch in text_slices(batches, "text"):
-            counts = [sum(lengths) for lengths in encoder.encode(texts_of(batch, "text"))]
+            counts = encoder.count(texts_of(batch, "text"))
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), sizes, pa.array(counts, pa.int64())],

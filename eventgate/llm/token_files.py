@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventgate.llm.batches import text_slices, texts_of
-from eventgate.llm.word_tokens import WordEncoder, read_word_tokenizer
+from eventgate.llm.word_tokens import load_encoder, read_word_tokenizer
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int | None = None,
@@ -26,7 +26,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     gives a readable folder without documents.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(read_word_tokenizer(tokenizer_file))
-    end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
     schema = T.StructType([
         T.StructField("shard", T.IntegerType()), T.StructField("start", T.LongType()),
         T.StructField("n_ids", T.LongType()), T.StructField("ids", T.ArrayType(docs.schema[id_col].dataType)),
@@ -39,16 +38,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         from eventgate.llm.packed_blocks import pack
 
-        encoder, start, shard = WordEncoder(shipped.value, bytes), 0, TaskContext.get().partitionId()
+        encoder, start, shard = load_encoder(shipped.value), 0, TaskContext.get().partitionId()
         for batch in text_slices(batches, "text"):
-            rows = [b"".join(ids) + end for ids in encoder.encode(texts_of(batch, "text"))]
-            values = np.frombuffer(b"".join(rows), "<u4")
+            values, lengths = encoder.token_ids(texts_of(batch, "text"))
+            if end_id is not None:
+                values, lengths = np.insert(values, np.cumsum(lengths), end_id), lengths + 1
             blocks, block_starts = pack(values)
             one = pa.array([0, batch.num_rows], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([start], pa.int64()), pa.array([len(values)], pa.int64()),
                  pa.ListArray.from_arrays(one, batch.column("id")),
-                 pa.ListArray.from_arrays(one, pa.array([len(row) // 4 for row in rows], pa.int32())),
+                 pa.ListArray.from_arrays(one, pa.array(lengths, pa.int32())),
                  pa.array([block_starts], pa.list_(pa.int64())), pa.array([blocks], pa.binary())],
                 names=schema.names)
             start += len(values)

@@ -221,6 +221,24 @@ def test_capitals_with_combining_marks_keep_their_tokens():
         assert sum(list(pieces), []) == word_tokens.load_tokenizer(data).encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_learns_each_piece_once(monkeypatch):
+    """Also in a worker's next task, and when it starts anew; the texts are made up for the test."""
+    data = word_tokens.read_word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    word_tokens.load_encoder.cache_clear()
+    learned = []
+    learn = word_tokens.WordEncoder.learn
+    monkeypatch.setattr(word_tokens.WordEncoder, "learn", lambda self, new: (learned.extend(new), learn(self, new)))
+    texts = ["", "so it is, so. größe. 5. .", "  <|endoftext|>  it.  ", ". , a., ., and", " \n", "So it\nis, GRÖSSE ¦ ok", ""]
+    expected = [word_tokens.load_tokenizer(data).encode(text, add_special_tokens=False).ids for text in texts]
+    for task in range(3):
+        ids, sizes = word_tokens.load_encoder(data).token_ids(texts)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+        assert word_tokens.load_encoder(data).count(texts[::-1]).tolist() == [len(each) for each in expected[::-1]]
+        assert len(learned) == len(set(learned))
+    monkeypatch.setattr(word_tokens, "KNOWN_PIECES", 3)
+    assert word_tokens.load_encoder(data).token_ids(texts)[0].tolist() == sum(expected, [])
+
+
 def test_packed_blocks_round_trip():
     rng = np.random.default_rng(0)
     wide = np.where(rng.random(3000) < 0.02, 2 ** 32 - 1, rng.integers(0, 300, 3000))
